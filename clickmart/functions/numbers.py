@@ -33,7 +33,7 @@ def pct(a, b) -> Column:
 # value, so the double is first written in its shortest form and rounded as
 # a decimal, which matches Spark.
 def round2_sql(x: str) -> str:
-    return f"CAST(round(CAST(CAST(({x}) AS DOUBLE) AS VARCHAR)::DECIMAL(38,10), 2) AS DOUBLE)"
+    return f"CAST(round(CAST(CAST(({x}) AS DOUBLE) AS VARCHAR)::DECIMAL(38,18), 2) AS DOUBLE)"
 
 
 def ratio_sql(a: str, b: str) -> str:
@@ -42,3 +42,29 @@ def ratio_sql(a: str, b: str) -> str:
 
 def pct_sql(a: str, b: str) -> str:
     return round2_sql(f"CAST({a} AS DOUBLE) / NULLIF({b}, 0) * 100")
+
+
+# Money sums are exact: prices are summed as decimals and cast back to double,
+# so a total (and any ratio or rounding of it) does not depend on the order
+# in which partitions are combined.
+MONEY = "decimal(38,10)"
+
+
+def money_sum(c) -> Column:
+    return F.sum(_col(c).cast(MONEY)).cast("double")
+
+
+def money_avg(c) -> Column:
+    """Mean of the non-NULL values: the exact sum over their count; NULL when none."""
+    col = _col(c)
+    return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col))
+
+
+# DuckDB's decimal-to-double cast is not always correctly rounded, so the
+# reference SQL converts the exact sum through its decimal text.
+def money_sum_sql(x: str) -> str:
+    return f"CAST(CAST(sum(CAST({x} AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)"
+
+
+def money_avg_sql(x: str) -> str:
+    return f"({money_sum_sql(x)} / NULLIF(count({x}), 0))"
