@@ -21,10 +21,32 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _canon(v):
+    """Nested values (lists, structs, maps) as plain tuples for comparison."""
+    if v is None:
+        return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple((k, _canon(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
+        items = v.tolist() if hasattr(v, "tolist") else v
+        if not isinstance(items, (list, tuple)):
+            return items
+        return tuple(_canon(x) for x in items)
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if s.dtype == object and any(isinstance(v, (list, tuple, dict)) or hasattr(v, "tolist") or hasattr(v, "asDict")
+                                     for v in s.dropna().head(50)):
+            out[c] = s.map(_canon)
+            continue
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
