@@ -120,20 +120,19 @@ def high_water_mark_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Touched dates ---------------------------------------------------------------
 
-def touched_dates(bronze: DataFrame, since) -> DataFrame:
-    """Event dates an increment must rebuild.
-
-    The smallest set holding the date of every row ingested after ``since``,
-    the dates of rows sharing an event id with such a row, and, repeatedly,
-    the dates of rows sharing a (user, session) with a row dated in the set.
-    Only the set of calendar dates (bounded by the calendar) reaches the
-    driver between rounds; the rows themselves stay distributed.
+def touched_dates_of(bronze: DataFrame, new_rows: DataFrame) -> list[dt.date]:
+    """Event dates to rebuild when ``new_rows`` join ``bronze`` (which holds them too).
+
+    The smallest set holding the date of every new row, the dates of rows
+    sharing an event id with a new row, and, repeatedly, the dates of rows
+    sharing a (user, session) with a row dated in the set.  Only the set of
+    calendar dates (bounded by the calendar) reaches the driver between
+    rounds; the rows themselves stay distributed.
     """
-    spark = bronze.sparkSession
-    since_ts = _as_timestamp(since)
-    ev = bronze.select("event_id", "user_id", "session_id", "ingestion_timestamp",
-                       F.to_date(event_time_column(bronze)).alias("d"))
-    new = ev.filter(F.col("ingestion_timestamp") > F.lit(since_ts))
+    def dated(df: DataFrame) -> DataFrame:
+        return df.select("event_id", "user_id", "session_id", F.to_date(event_time_column(df)).alias("d"))
+
+    ev, new = dated(bronze), dated(new_rows)
     new_ids = new.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     seed = new.select("d").union(ev.join(new_ids, "event_id", "left_semi").select("d"))
     dates = {r["d"] for r in seed.filter(F.col("d").isNotNull()).distinct().collect()}
@@ -149,7 +148,14 @@ def touched_dates(bronze: DataFrame, since) -> DataFrame:
             dates = grown
     finally:
         links.unpersist()
-    return spark.createDataFrame([(d,) for d in sorted(dates)], "event_date date")
+    return sorted(dates)
+
+
+def touched_dates(bronze: DataFrame, since) -> DataFrame:
+    """Event dates an increment must rebuild, where new rows are those ingested after ``since``."""
+    new = bronze.filter(F.col("ingestion_timestamp") > F.lit(_as_timestamp(since)))
+    dates = touched_dates_of(bronze, new)
+    return bronze.sparkSession.createDataFrame([(d,) for d in dates], "event_date date")
 
 
 # Parameters of the stored-table jobs.
