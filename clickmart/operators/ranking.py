@@ -82,3 +82,65 @@ def with_percent_rank(df: DataFrame, value: str, name: str) -> DataFrame:
         .cast("double").alias(name))
     joined = df.join(ranked, df[value].eqNullSafe(ranked["__v"]), "left")
     return joined.drop("__v")
+
+
+def _tile(rn: Column, n: Column, tiles: int) -> Column:
+    q = F.floor(n / tiles).cast("bigint")
+    r = n % tiles
+    big = r * (q + 1)
+    return F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1).otherwise(r + F.floor((rn - 1 - big) / q) + 1)
+
+
+def with_ntiles(df: DataFrame, key: str, specs: list[tuple[str, str, bool]], tiles: int = 4) -> DataFrame:
+    """Several ``ntile(tiles)`` scores in one ranking pass.
+
+    ``specs`` holds ``(output, column, ascending)`` for integral columns; ties
+    are broken by ``key`` ascending, which must be unique.  The metrics are
+    stacked into one table ordered by (metric, value, key), so one
+    range-partitioned prefix sum numbers all of them; a descending metric is
+    ranked on its negated value, with NULLs kept last as a descending sort
+    keeps them.
+    """
+    parts = []
+    for i, (_, column, ascending) in enumerate(specs):
+        c = F.col(column).cast("bigint")
+        parts.append(df.select(
+            F.col(key).alias("__key"), F.lit(i).alias("__m"),
+            (c.isNotNull() if ascending else c.isNull()).cast("int").alias("__null"),
+            (c if ascending else -c).alias("__k")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    ranked = prefix_sum(stacked, [F.col("__m").asc(), F.col("__null").asc(), F.col("__k").asc_nulls_first(),
+                                  F.col("__key").asc_nulls_first()])
+    n = (F.col("__total") / len(specs)).cast("bigint")
+    rn = F.col("__before") - F.col("__m") * n + 1
+    scored = ranked.select("__key", "__m", _tile(rn, n, tiles).cast("int").alias("__tile"))
+    pivot = scored.groupBy("__key").agg(*[F.max(F.when(F.col("__m") == i, F.col("__tile"))).alias(name)
+                                          for i, (name, _, _) in enumerate(specs)])
+    return df.join(pivot, df[key].eqNullSafe(pivot["__key"]), "left").drop("__key")
+
+
+def with_percent_ranks(df: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+    """Several ascending ``percent_rank()`` columns, ``specs`` = ``(output, column)``.
+
+    The value histograms of all metrics are stacked and ranked in one pass;
+    each histogram has one row per distinct value.
+    """
+    hists = []
+    for i, (_, column) in enumerate(specs):
+        hists.append(df.groupBy(F.col(column).cast("double").alias("__v"))
+                     .agg(F.count(F.lit(1)).alias("__cnt")).withColumn("__m", F.lit(i)))
+    stacked = hists[0]
+    for h in hists[1:]:
+        stacked = stacked.unionByName(h)
+    ranked = prefix_sum(stacked, [F.col("__m").asc(), F.col("__v").asc_nulls_first()], F.col("__cnt"))
+    n = (F.col("__total") / len(specs)).cast("bigint")
+    smaller = F.col("__before") - F.col("__m") * n
+    ranked = ranked.select("__m", "__v", F.when(n > 1, smaller / (n - 1)).otherwise(F.lit(0.0)).cast("double")
+                           .alias("__p"))
+    out = df
+    for i, (name, column) in enumerate(specs):
+        one = ranked.filter(F.col("__m") == i).select(F.col("__v").alias(f"__v{i}"), F.col("__p").alias(name))
+        out = out.join(one, F.col(column).cast("double").eqNullSafe(F.col(f"__v{i}")), "left").drop(f"__v{i}")
+    return out

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.enrich import silver_batch, silver_rich
 from clickmart.operators.marts import USER_ACTIVITY_RICH_SQL, user_activity_rich
-from clickmart.operators.ranking import with_ntile, with_percent_rank
+from clickmart.operators.ranking import with_ntiles, with_percent_ranks
 from clickmart.operators.sessions import SESSIONS_BATCH_SQL, sessions_batch
 from clickmart.sources.tables import shop_events, shop_users
 
@@ -59,16 +59,10 @@ def rfm_ntile(sessions: DataFrame, users: DataFrame, reference_date: str = BATCH
     per_user = per_user.withColumn(
         "recency_days", F.datediff(F.lit(reference_date).cast("date"), F.to_date("last_activity")))
     per_user = per_user.filter(F.col("recency_days") >= 0)
-    uid = F.col("user_id").asc_nulls_first()
-    if orientation == "project":
-        orders = {"r_score": F.col("recency_days").asc(), "f_score": F.col("frequency").desc(),
-                  "m_score": F.col("monetary").desc()}
-    else:
-        orders = {"r_score": F.col("recency_days").desc(), "f_score": F.col("frequency").asc(),
-                  "m_score": F.col("monetary").asc()}
-    scored = per_user
-    for name, order in orders.items():
-        scored = with_ntile(scored, [order, uid], 4, name)
+    project = orientation == "project"
+    specs = [("r_score", "recency_days", project), ("f_score", "frequency", not project),
+             ("m_score", "monetary", not project)]
+    scored = with_ntiles(per_user, "user_id", specs, 4)
     scored = scored.withColumn(
         "segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"), NTILE_SEGMENTS))
     attrs = users.select("user_id", "country", "membership_level")
@@ -85,9 +79,8 @@ def _band(p: Column) -> Column:
 def rfm_percent_rank(activity: DataFrame, as_of: str | dt.date) -> DataFrame:
     base = activity.withColumn("recency_days", F.datediff(F.lit(str(as_of)).cast("date"), F.to_date("last_activity")))
     cols = base.columns
-    scored = with_percent_rank(base, "recency_days", "recency_pct")
-    scored = with_percent_rank(scored, "total_sessions", "frequency_pct")
-    scored = with_percent_rank(scored, "total_price_exposure", "monetary_pct")
+    scored = with_percent_ranks(base, [("recency_pct", "recency_days"), ("frequency_pct", "total_sessions"),
+                                       ("monetary_pct", "total_price_exposure")])
     scored = scored.withColumns({
         "recency_score": _band(F.col("recency_pct")),
         "frequency_score": _band(F.col("frequency_pct")),

@@ -53,3 +53,25 @@ def test_segment_ladder(spark):
                                "r int, f int, m int")
     got = [r[0] for r in df.select(segment(F.col("r"), F.col("f"), F.col("m"), NTILE_SEGMENTS)).collect()]
     assert got == NTILE_SEGMENTS
+
+
+def test_stacked_scores_match_builtin_windows(spark):
+    from clickmart.operators.ranking import with_ntiles, with_percent_ranks
+    rng = random.Random(11)
+    for n in (1, 3, 4, 9, 101):
+        rows = [(f"u{i:04d}", rng.randint(0, 5), rng.randint(0, 3), rng.random() * 10) for i in range(n)]
+        df = spark.createDataFrame(rows, "user_id string, a int, b bigint, c double").repartition(3)
+        ours = with_ntiles(df, "user_id", [("ta", "a", True), ("tb", "b", False)], 4)
+        ours = with_percent_ranks(ours, [("pa", "a"), ("pc", "c")])
+        theirs = df.select(
+            "user_id",
+            F.ntile(4).over(Window.orderBy(F.col("a").asc(), "user_id")).alias("ta"),
+            F.ntile(4).over(Window.orderBy(F.col("b").desc(), "user_id")).alias("tb"),
+            F.percent_rank().over(Window.orderBy("a")).alias("pa"),
+            F.percent_rank().over(Window.orderBy("c")).alias("pc"))
+        cols = ["user_id", "ta", "tb", "pa", "pc"]
+        got = sorted(tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                     for r in ours.select(*cols).collect())
+        want = sorted(tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                      for r in theirs.select(*cols).collect())
+        assert got == want, n
