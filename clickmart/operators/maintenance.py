@@ -107,7 +107,7 @@ def compact_all(spark: SparkSession, bronze_path: str, tasks: int = 8, rows_per_
      .partitionBy(*DAY_KEYS).parquet(path))
     staged = read_bronze_events(spark, path)
     _checked(bronze, staged)
-    # Each staged day already has its final file count; a day-keyed shuffle keeps one file per staged file group.
+    # The swap is spread the same way, so each replaced day gets the same file count.
     (spread_by_day(staged, tasks, rows_per_file).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(*DAY_KEYS).parquet(bronze_path))

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.numbers import pct_sql, round2, round2_sql
+from clickmart.functions.numbers import round2, round2_sql
 from clickmart.operators.cleaning import CLEAN_RICH_SQL, clean_rich
 from clickmart.operators.enrich import ENRICH_RICH_SQL, enrich_rich, silver_batch, silver_rich
 from clickmart.operators.dedup import dedup_event_id
@@ -22,7 +22,7 @@ from clickmart.operators.marts import (CONVERSION_FUNNEL_SQL, DEVICE_SQL, GEO_SQ
                                        PRODUCT_RICH_SQL, conversion_funnel, device, geo, hourly_batch, product_batch,
                                        product_rich)
 from clickmart.operators.segments import RFM_NTILE_SQL, rfm_ntile
-from clickmart.operators.sessions import SESSIONS_RICH_SQL, sessions_batch, sessions_rich
+from clickmart.operators.sessions import SESSIONS_BATCH_SQL, SESSIONS_RICH_SQL, sessions_batch, sessions_rich
 from clickmart.session import table_path
 from clickmart.sources.tables import SHOP_TABLES, shop_events, shop_products, shop_users
 
@@ -89,7 +89,8 @@ def ordered_preview(hourly: DataFrame, k: int = 5) -> DataFrame:
 
 def latest_sessions(sessions: DataFrame, k: int = 5) -> DataFrame:
     """The latest ``k`` session rows, by start descending, then user and session."""
-    return sessions.orderBy(F.col("session_start").desc(), "user_id", "session_id").limit(k)
+    order = [F.col("session_start").desc(), F.col("user_id").asc_nulls_last(), F.col("session_id").asc_nulls_last()]
+    return sessions.orderBy(*order).limit(k).orderBy(*order)
 
 
 def _counts_row(counts: dict[str, DataFrame]) -> DataFrame:
@@ -155,6 +156,10 @@ def ordered_preview_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return ordered_preview(hourly_batch(silver_batch(shop_events(spark, root))))
 
 
+def latest_sessions_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return latest_sessions(sessions_batch(silver_batch(shop_events(spark, root))))
+
+
 def load_audit_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return load_audit(shop_events(spark, root))
 
@@ -209,6 +214,11 @@ SELECT year, month, day, event_hour, total_events, unique_users, unique_sessions
 FROM ({HOURLY_BATCH_SQL}) h ORDER BY year, month, day, event_hour LIMIT 5
 """
 
+LATEST_SESSIONS_SQL = f"""
+SELECT * FROM ({SESSIONS_BATCH_SQL}) s
+ORDER BY session_start DESC, user_id ASC NULLS LAST, session_id ASC NULLS LAST LIMIT 5
+"""
+
 LOAD_AUDIT_SQL = f"""
 SELECT rows_read, rows_after_cleaning, rows_read - rows_after_cleaning AS invalid_removed,
        rows_after_cleaning - rows_written AS duplicates_removed, rows_written, sessions_built

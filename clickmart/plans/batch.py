@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators.enrich import silver_batch
+from clickmart.operators.enrich import ENRICH_BATCH_SQL, silver_batch
 from clickmart.operators.ingest import land_events, read_bronze_events, snapshot
-from clickmart.operators.marts import hourly_batch, product_batch
-from clickmart.operators.segments import rfm_ntile
-from clickmart.operators.sessions import sessions_batch
+from clickmart.operators.marts import HOURLY_BATCH_SQL, PRODUCT_BATCH_SQL, hourly_batch, product_batch
+from clickmart.operators.segments import RFM_NTILE_SQL, rfm_ntile
+from clickmart.operators.sessions import SESSIONS_BATCH_SQL, sessions_batch
 from clickmart.plans.storage import counts, store, table_at
 from clickmart.session import scratch_path
 from clickmart.sources.tables import shop_events, shop_products, shop_users
 
+
 BATCH_TABLES = ["bronze_events", "bronze_products", "bronze_users", "silver_events", "silver_sessions",
                 "gold_hourly", "gold_products", "gold_segments"]
 
@@ -47,10 +48,6 @@ def batch_etl_run_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB): the row count each stored table must hold.
 def _batch_sql() -> str:
-    from clickmart.operators.enrich import ENRICH_BATCH_SQL
-    from clickmart.operators.marts import HOURLY_BATCH_SQL, PRODUCT_BATCH_SQL
-    from clickmart.operators.segments import RFM_NTILE_SQL
-    from clickmart.operators.sessions import SESSIONS_BATCH_SQL
     sources = {"bronze_events": "shop_events", "bronze_products": "shop_products", "bronze_users": "shop_users",
                "silver_events": f"({ENRICH_BATCH_SQL})", "silver_sessions": f"({SESSIONS_BATCH_SQL})",
                "gold_hourly": f"({HOURLY_BATCH_SQL})", "gold_products": f"({PRODUCT_BATCH_SQL})",

@@ -11,18 +11,20 @@ number of runs gives the same tables as one run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickmart.operators.enrich import silver_lean
+from clickmart.operators.enrich import ENRICH_LEAN_SQL, silver_lean
 from clickmart.operators.incremental import compute_mark, read_mark, store_mark
-from clickmart.operators.marts import hourly_lean, product_lean, session_monthly, user_activity_lean
-from clickmart.operators.sessions import sessions_lean
+from clickmart.operators.marts import (HOURLY_LEAN_SQL, PRODUCT_LEAN_SQL, SESSION_MONTHLY_SQL,
+                                       USER_ACTIVITY_LEAN_SQL, hourly_lean, product_lean, session_monthly,
+                                       user_activity_lean)
+from clickmart.operators.sessions import SESSIONS_LEAN_SQL, sessions_lean
 from clickmart.plans.storage import (counts, read_arrival, read_stored, refresh_silver_dates, store, store_arrival,
                                      table_at)
 from clickmart.session import scratch_path, table_path
 from clickmart.sources.bronze import check_format, scan_by_format
 
+
 LEAN_TABLES = ["silver_events", "silver_sessions", "gold_hourly", "gold_products", "gold_users", "gold_sessions"]
 
 
@@ -63,10 +65,6 @@ def lean_incremental_run_from_tables(spark: SparkSession, root: str) -> DataFram
 
 # Reference SQL (DuckDB): row counts of the stored tables and the saved mark.
 def _lean_sql() -> str:
-    from clickmart.operators.enrich import ENRICH_LEAN_SQL
-    from clickmart.operators.marts import (HOURLY_LEAN_SQL, PRODUCT_LEAN_SQL, SESSION_MONTHLY_SQL,
-                                           USER_ACTIVITY_LEAN_SQL)
-    from clickmart.operators.sessions import SESSIONS_LEAN_SQL
     sources = {"silver_events": ENRICH_LEAN_SQL, "silver_sessions": SESSIONS_LEAN_SQL, "gold_hourly": HOURLY_LEAN_SQL,
                "gold_products": PRODUCT_LEAN_SQL, "gold_users": USER_ACTIVITY_LEAN_SQL,
                "gold_sessions": SESSION_MONTHLY_SQL}

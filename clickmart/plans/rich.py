@@ -15,17 +15,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators.enrich import silver_rich
+from clickmart.functions.times import time_sql
+from clickmart.operators.enrich import ENRICH_RICH_SQL, silver_rich
 from clickmart.operators.incremental import (compute_mark, read_after_date, read_day, read_full, read_last_hours,
                                              read_mark, store_mark)
-from clickmart.operators.marts import conversion_funnel, device, geo, hourly_rich, product_rich, session_daily, user_activity_rich
-from clickmart.operators.segments import rfm_percent_rank
-from clickmart.operators.sessions import sessions_rich
+from clickmart.operators.marts import (CONVERSION_FUNNEL_SQL, DEVICE_SQL, GEO_SQL, HOURLY_RICH_SQL, PRODUCT_RICH_SQL,
+                                       SESSION_DAILY_SQL, conversion_funnel, device, geo, hourly_rich, product_rich,
+                                       session_daily, user_activity_rich)
+from clickmart.operators.segments import RFM_PERCENT_RANK_SQL, rfm_percent_rank
+from clickmart.operators.sessions import SESSIONS_RICH_SQL, sessions_rich
 from clickmart.plans.storage import counts, read_stored, refresh_silver_dates, store, table_at
 from clickmart.session import scratch_path, table_path
 from clickmart.sources.bronze import check_format, scan_by_format
 from clickmart.sources.files import write_partitioned
 
+
 RICH_TABLES = ["silver_events", "silver_sessions", "gold_hourly", "gold_products", "gold_users", "gold_geo",
                "gold_devices", "gold_sessions", "gold_funnel"]
 MODES = ("full", "incremental", "today", "last_hours")
@@ -99,12 +103,6 @@ def rich_mode_run_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB): row counts of the stored tables and the saved mark.
 def _rich_sql(events_filter: str | None = None) -> str:
-    from clickmart.functions.times import time_sql
-    from clickmart.operators.enrich import ENRICH_RICH_SQL
-    from clickmart.operators.marts import (CONVERSION_FUNNEL_SQL, DEVICE_SQL, GEO_SQL, HOURLY_RICH_SQL,
-                                           PRODUCT_RICH_SQL, SESSION_DAILY_SQL)
-    from clickmart.operators.segments import RFM_PERCENT_RANK_SQL
-    from clickmart.operators.sessions import SESSIONS_RICH_SQL
     sources = {"silver_events": ENRICH_RICH_SQL, "silver_sessions": SESSIONS_RICH_SQL, "gold_hourly": HOURLY_RICH_SQL,
                "gold_products": PRODUCT_RICH_SQL, "gold_users": RFM_PERCENT_RANK_SQL, "gold_geo": GEO_SQL,
                "gold_devices": DEVICE_SQL, "gold_sessions": SESSION_DAILY_SQL, "gold_funnel": CONVERSION_FUNNEL_SQL}

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.times import event_time_column
 from clickmart.operators.ingest import DAY_KEYS
 from clickmart.operators.incremental import touched_dates_of
 from clickmart.sources.files import replace_table, write_partitioned
@@ -79,13 +80,8 @@ def refresh_silver_dates(all_rows: DataFrame, new_rows: DataFrame, build_silver,
     dates = touched_dates_of(all_rows, new_rows)
     if not dates:
         return
-    on_dates = all_rows.filter(F.to_date(_event_time(all_rows)).isin(dates))
+    on_dates = all_rows.filter(F.to_date(event_time_column(all_rows)).isin(dates))
     ids = on_dates.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     candidates = all_rows.join(ids, "event_id", "left_semi")
     rebuilt = build_silver(candidates).filter(F.col("event_date").isin(dates))
     write_partitioned(rebuilt, silver_path, DAY_KEYS, mode="overwrite_partitions")
-
-
-def _event_time(df: DataFrame):
-    from clickmart.functions.times import event_time_column
-    return event_time_column(df)

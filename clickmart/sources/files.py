@@ -91,41 +91,3 @@ def write_mirrored(df: DataFrame, primary: str, mirror: str, partitions: list[st
         replace_table(stored.select(*df.columns), mirror, partitions)
     except Exception as exc:
         raise RuntimeError(f"mirror copy at {mirror} failed; primary copy at {primary} is complete") from exc
-
-
-# Jobs over the stored tables: write into a new folder under the shared root, read back.
-
-def _mart_sql() -> str:
-    from clickmart.operators.marts import PRODUCT_LEAN_SQL
-    return PRODUCT_LEAN_SQL
-
-
-def csv_roundtrip_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    from clickmart.session import scratch_path
-    from clickmart.sources.tables import shop_products
-    return csv_roundtrip(shop_products(spark, root), scratch_path(spark, "products_csv"))
-
-
-def sink_json_from_tables(spark: SparkSession, root: str, files: int = 1) -> DataFrame:
-    from clickmart.session import scratch_path
-    from clickmart.sources.tables import shop_orders
-    orders = shop_orders(spark, root)
-    path = scratch_path(spark, "orders_json")
-    write_json_lines(orders, path, files)
-    return read_json_lines(spark, path, orders.schema)
-
-
-def sink_mirrored_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    from clickmart.operators.enrich import silver_lean
-    from clickmart.operators.marts import product_lean
-    from clickmart.session import scratch_path
-    from clickmart.sources.tables import shop_events
-    mart = product_lean(silver_lean(shop_events(spark, root)))
-    primary, mirror = scratch_path(spark, "products_primary"), scratch_path(spark, "products_mirror")
-    write_mirrored(mart, primary, mirror)
-    return spark.read.schema(mart.schema).parquet(mirror)
-
-
-# Reference SQL (DuckDB).
-CSV_ROUNDTRIP_SQL = "SELECT * FROM shop_products"
-SINK_JSON_SQL = "SELECT * FROM shop_orders"

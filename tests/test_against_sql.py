@@ -8,13 +8,13 @@ import pytest
 
 from clickmart.operators import cleaning, decode, dedup, enrich, incremental, ingest, marts, reports, segments, sessions
 from clickmart.plans import batch, lean, rich
-from clickmart.sources import files
+from clickmart.sources import file_jobs
 from clickmart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 
 OPEN = ("processing_timestamp", "generated_at", "ingestion_timestamp", "processing_time", "batch_id")
 ORDERED = {"top_products", "top_products_interest", "top_countries", "segment_distribution", "device_summary",
-           "ordered_preview"}
+           "ordered_preview", "latest_sessions"}
 
 
 def _cases():
@@ -31,9 +31,9 @@ def _cases():
         ("ingest_orders", ingest.ingest_orders_from_tables, ingest.INGEST_ORDERS_SQL),
         ("ingest_products", ingest.ingest_products_from_tables, ingest.INGEST_PRODUCTS_SQL),
         ("ingest_users", ingest.ingest_users_from_tables, ingest.INGEST_USERS_SQL),
-        ("csv_roundtrip", files.csv_roundtrip_from_tables, files.CSV_ROUNDTRIP_SQL),
-        ("sink_json", files.sink_json_from_tables, files.SINK_JSON_SQL),
-        ("sink_mirrored", files.sink_mirrored_from_tables, marts.PRODUCT_LEAN_SQL),
+        ("csv_roundtrip", file_jobs.csv_roundtrip_from_tables, file_jobs.CSV_ROUNDTRIP_SQL),
+        ("sink_json", file_jobs.sink_json_from_tables, file_jobs.SINK_JSON_SQL),
+        ("sink_mirrored", file_jobs.sink_mirrored_from_tables, file_jobs.SINK_MIRRORED_SQL),
     ]
     for name in ("stream_events_to_bronze", "stream_orders_to_bronze", "stream_sized_batches", "land_raw_json",
                  "source_kafka", "stream_type_window", "stream_activity_window", "stream_activity_window_approx",
