@@ -22,6 +22,7 @@ from clickmart.operators.enrich import silver_batch, silver_rich
 from clickmart.operators.marts import USER_ACTIVITY_RICH_SQL, user_activity_rich
 from clickmart.operators.ranking import with_ntiles, with_percent_ranks
 from clickmart.operators.sessions import SESSIONS_BATCH_SQL, sessions_batch
+from clickmart.session import shared_root
 from clickmart.sources.tables import shop_events, shop_users
 
 # Fixed date the batch RFM counts recency to.
@@ -58,7 +59,11 @@ def rfm_ntile(sessions: DataFrame, users: DataFrame, reference_date: str = BATCH
     )
     per_user = per_user.withColumn(
         "recency_days", F.datediff(F.lit(reference_date).cast("date"), F.to_date("last_activity")))
-    per_user = per_user.filter(F.col("recency_days") >= 0)
+    # The per-user table feeds the ranking pass and the join back; a reliable
+    # checkpoint computes it once (it is far smaller than the events) and cuts
+    # the lineage back to the raw events.
+    shared_root(per_user.sparkSession)
+    per_user = per_user.filter(F.col("recency_days") >= 0).checkpoint(eager=True)
     project = orientation == "project"
     specs = [("r_score", "recency_days", project), ("f_score", "frequency", not project),
              ("m_score", "monetary", not project)]
@@ -78,6 +83,8 @@ def _band(p: Column) -> Column:
 
 def rfm_percent_rank(activity: DataFrame, as_of: str | dt.date) -> DataFrame:
     base = activity.withColumn("recency_days", F.datediff(F.lit(str(as_of)).cast("date"), F.to_date("last_activity")))
+    shared_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     cols = base.columns
     scored = with_percent_ranks(base, [("recency_pct", "recency_days"), ("frequency_pct", "total_sessions"),
                                        ("monetary_pct", "total_price_exposure")])
