@@ -20,6 +20,7 @@ T = dt.datetime(2024, 2, 2, 0, 0, 0)
 
 
 def _bronze(spark, rows):
+    """Made-up bronze events from (user, session, time text, ingestion time)."""
     full = [(f"e{i}", s, u, f"n{u}", ts, "user_event", "page_view", None, None, None, None, "/", "mobile", "chrome",
              "1.1.1.1", "Norvalia", "free", 5, ing, "f.json") for i, (u, s, ts, ing) in enumerate(rows)]
     return spark.createDataFrame(full, BRONZE_EVENT)
@@ -89,3 +90,18 @@ def test_lean_rejects_unknown_format_and_rich_unknown_mode(spark, tmp_root):
     with pytest.raises(ValueError):
         run_rich_mode(spark, tmp_root, os.path.join(tmp_root, "y"), "weekly", "2024-12-31")
     assert not os.path.exists(os.path.join(tmp_root, "x")) and not os.path.exists(os.path.join(tmp_root, "y"))
+
+
+def test_empty_bronze_or_selection_writes_nothing(spark, tmp_root):
+    empty = spark.createDataFrame([], BRONZE_EVENT)
+    bronze = os.path.join(tmp_root, "bronze")
+    empty.write.parquet(bronze)
+    root = os.path.join(tmp_root, "lean")
+    counts = run_lean(spark, bronze, root).collect()
+    assert not os.path.exists(root)
+    assert all(r["rows"] is None for r in counts) and all(r["mark"] == dt.date(2024, 1, 1) for r in counts)
+    one = _bronze(spark, [("U", "S", "2024-01-31T10:00:00", T)])
+    one.write.mode("overwrite").parquet(bronze)
+    rich_root = os.path.join(tmp_root, "rich")
+    out = run_rich_mode(spark, bronze, rich_root, "today", "2024-05-05 12:00:00").collect()
+    assert not os.path.exists(rich_root) and all(r["rows"] is None for r in out)

@@ -19,6 +19,7 @@ from clickmart.sources.files import csv_roundtrip, read_json_lines, write_json_l
 def test_scan_json_types_and_corrupt_lines(spark, tmp_root):
     path = os.path.join(tmp_root, "raw")
     os.makedirs(path)
+    # Made-up landing lines: a price sent as text, a non-object, a truncated object.
     lines = ['{"a": 1, "price": 12.5, "n": null}', '{"a": 2, "price": "13", "n": null}', "[1, 2, 3]",
              '{"a": 3, "pr', '{"a": 4, "b": "x"}']
     with open(os.path.join(path, "part-0.json"), "w") as fh:
@@ -77,6 +78,7 @@ def test_csv_roundtrip_keeps_awkward_text(spark, tmp_root):
 
 
 def test_json_lines_keep_items_and_micros(spark, tmp_root):
+    # Made-up orders: an exact repeat, NULL fields and an empty item list.
     ts = dt.datetime(2024, 5, 1, 10, 0, 0, 123456)
     items = [("P1", "a", 1.5, 2), ("P2", None, 3.0, 1)]
     rows = [("O1", "U1", "n", "S1", "2024-05-01T09:00:00", "order", 2, 4.5, None, 1.0, "card", "pending", "X", items, ts),
@@ -91,6 +93,7 @@ def test_json_lines_keep_items_and_micros(spark, tmp_root):
 
 
 def test_keyed_messages_parse_back_to_the_row(spark):
+    # Made-up orders, one with every optional field NULL.
     ts = dt.datetime(2024, 5, 1, 10, 0, 0, 5)
     rows = [("O1", "U1", "n", "S1", "2024-05-01T09:00:00", "order", 1, 9.5, 0.1, 1.0, "card", "done", "X",
              [("P1", "a", 9.5, 1)], ts),

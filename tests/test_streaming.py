@@ -44,6 +44,7 @@ def test_late_rows_are_dropped_and_out_of_order_rows_counted(spark, tmp_root):
 
 
 def _events(spark, folder, name, start, n):
+    """Write made-up user-event messages, plus one truncated message, as one landed file."""
     data = []
     for i in range(start, start + n):
         payload = {"event_id": f"ev-{i}", "session_id": "SES_1", "user_id": "USER_0000001",
