@@ -29,7 +29,7 @@ def pct(a, b) -> Column:
     return F.round(F.try_divide(_col(a).cast("double"), _col(b)) * 100, 2)
 
 
-# DuckDB forms for reference SQL: DuckDB's own round() works on the binary
+# DuckDB forms for DuckDB SQL: DuckDB's own round() works on the binary
 # value, so the double is first written in its shortest form and rounded as
 # a decimal, which matches Spark.
 def round2_sql(x: str) -> str:
@@ -61,7 +61,7 @@ def money_avg(c) -> Column:
 
 
 # DuckDB's decimal-to-double cast is not always correctly rounded, so the
-# reference SQL converts the exact sum through its decimal text.
+# DuckDB SQL converts the exact sum through its decimal text.
 def money_sum_sql(x: str) -> str:
     return f"CAST(CAST(sum(CAST({x} AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
-# DuckDB form of the same parse, used by the reference SQL of the queries.
+# DuckDB form of the same parse, used by the DuckDB SQL of the queries.
 ISO_LOCAL_SQL = (
     "(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?') "
     "THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)"

@@ -88,7 +88,7 @@ def clean_rich_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return clean_rich(shop_events(spark, root))
 
 
-# Reference SQL (DuckDB) over the shop_events table.
+# DuckDB SQL stating the same result over the shop_events table.
 _TS = time_sql("event_timestamp")
 
 _CLEAN_SELECT = """

@@ -74,7 +74,7 @@ def decode_metrics_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return decode_metrics(only_topic(event_messages(spark, root), TOPIC_METRICS))
 
 
-# Reference SQL (DuckDB): JSON fields typed the way the decoder types them.
+# DuckDB SQL stating the same result: JSON fields typed the way the decoder types them.
 _OBJ = "(CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END)"
 
 

@@ -68,7 +68,7 @@ def _keep_latest_sql(source: str, keys: list[str], latest: list[str]) -> str:
             f"ORDER BY {order}) AS __rn FROM ({source}) s) t WHERE __rn = 1")
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM shop_events"
 DEDUP_BUSINESS_KEY_SQL = _keep_latest_sql(f"SELECT DISTINCT * FROM ({CLEAN_BATCH_SQL}) c", BUSINESS_KEY,
                                           ["ingestion_timestamp"])

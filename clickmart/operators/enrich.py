@@ -163,7 +163,7 @@ def enrich_rich_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return silver_rich(shop_events(spark, root))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 def _case_sql(col: str, table: dict[str, str], default: str) -> str:
     arms = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in table.items())
     return f"(CASE {arms} ELSE '{default}' END)"

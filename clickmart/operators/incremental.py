@@ -126,8 +126,8 @@ def touched_dates_of(bronze: DataFrame, new_rows: DataFrame) -> list[dt.date]:
     The smallest set holding the date of every new row, the dates of rows
     sharing an event id with a new row, and, repeatedly, the dates of rows
     sharing a (user, session) with a row dated in the set.  Only the set of
-    calendar dates (bounded by the calendar) reaches the driver between
-    rounds; the rows themselves stay distributed.
+    calendar dates (bounded by the calendar) reaches the Spark driver
+    between iterations; the rows themselves stay distributed.
     """
     def dated(df: DataFrame) -> DataFrame:
         return df.select("event_id", "user_id", "session_id", F.to_date(event_time_column(df)).alias("d"))
@@ -189,7 +189,7 @@ def touched_dates_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return touched_dates(shop_events(spark, root), QUERY_SINCE)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 _ET = time_sql("event_timestamp")
 _COLS = ", ".join(READ_COLUMNS)
 READ_FULL_SQL = f"SELECT {_COLS} FROM shop_events"

@@ -104,7 +104,7 @@ def ingest_users_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 _ET = time_sql("event_timestamp")
 _OT = time_sql("order_timestamp")
 

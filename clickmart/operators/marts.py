@@ -370,7 +370,7 @@ def conversion_funnel_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return conversion_funnel(silver_rich(shop_events(spark, root)))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# DuckDB SQL stating the same result -----------------------------------------------------------
 
 def _a(action: str) -> str:
     return f"count(*) FILTER (WHERE action = '{action}')"

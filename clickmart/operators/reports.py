@@ -168,7 +168,7 @@ def table_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return table_counts(spark, {name: table_path(root, name) for name in SHOP_TABLES})
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 TOP_PRODUCTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY popularity_score DESC, product_id ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank,
        product_id, category, product_name, views, add_to_cart, purchases, popularity_score

@@ -26,7 +26,7 @@ from clickmart.session import shared_root
 from clickmart.sources.tables import shop_events, shop_users
 
 # Fixed date the batch RFM counts recency to.
-BATCH_REFERENCE_DATE = "2024-12-31"
+BATCH_RECENCY_DATE = "2024-12-31"
 
 # Segment labels, first match wins, for the batch (ntile) and rich (percentile) scores.
 NTILE_SEGMENTS = ["Champions", "Loyal Customers", "New Customers", "Potential Loyalists",
@@ -45,7 +45,7 @@ def segment(r: Column, f: Column, m: Column, labels: list[str]) -> Column:
             .otherwise(labels[6]))
 
 
-def rfm_ntile(sessions: DataFrame, users: DataFrame, reference_date: str = BATCH_REFERENCE_DATE,
+def rfm_ntile(sessions: DataFrame, users: DataFrame, recency_date: str = BATCH_RECENCY_DATE,
               orientation: str = "project") -> DataFrame:
     if orientation not in ("project", "conventional"):
         raise ValueError(f"unknown orientation {orientation!r}")
@@ -58,7 +58,7 @@ def rfm_ntile(sessions: DataFrame, users: DataFrame, reference_date: str = BATCH
         F.sum("engagement_score").alias("total_engagement"),
     )
     per_user = per_user.withColumn(
-        "recency_days", F.datediff(F.lit(reference_date).cast("date"), F.to_date("last_activity")))
+        "recency_days", F.datediff(F.lit(recency_date).cast("date"), F.to_date("last_activity")))
     # The per-user table feeds the ranking pass and the join back; a reliable
     # checkpoint computes it once (it is far smaller than the events) and cuts
     # the lineage back to the raw events.
@@ -116,7 +116,7 @@ def rfm_percent_rank_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return rfm_percent_rank(user_activity_rich(silver_rich(shop_events(spark, root))), RICH_AS_OF)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 def _segment_sql(r: str, f: str, m: str, labels: list[str]) -> str:
     return (f"(CASE WHEN {r} >= 3 AND {f} >= 3 AND {m} >= 3 THEN '{labels[0]}' "
             f"WHEN {r} >= 3 AND {f} >= 2 THEN '{labels[1]}' WHEN {r} >= 3 THEN '{labels[2]}' "
@@ -132,7 +132,7 @@ SELECT s.user_id, last_activity, frequency, monetary, total_events, avg_session_
 FROM (SELECT *, CAST(ntile(4) OVER (ORDER BY recency_days {r_order}, user_id) AS INTEGER) AS r_score,
              CAST(ntile(4) OVER (ORDER BY frequency {f_order}, user_id) AS INTEGER) AS f_score,
              CAST(ntile(4) OVER (ORDER BY monetary {m_order}, user_id) AS INTEGER) AS m_score
-      FROM (SELECT *, CAST(date_diff('day', CAST(last_activity AS DATE), DATE '{BATCH_REFERENCE_DATE}') AS INTEGER)
+      FROM (SELECT *, CAST(date_diff('day', CAST(last_activity AS DATE), DATE '{BATCH_RECENCY_DATE}') AS INTEGER)
                    AS recency_days
             FROM (SELECT user_id, max(session_end) AS last_activity, count(DISTINCT session_id) AS frequency,
                          CAST(sum(purchases_count) AS BIGINT) AS monetary, CAST(sum(total_events) AS BIGINT) AS total_events,

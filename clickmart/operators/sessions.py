@@ -136,7 +136,7 @@ def sessions_rich_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return sessions_rich(silver_rich(shop_events(spark, root)))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same result.
 _DUR_MIN = round2_sql(
     "(epoch(date_trunc('second', max(event_timestamp))) - epoch(date_trunc('second', min(event_timestamp)))) / 60.0")
 

@@ -46,7 +46,7 @@ def batch_etl_run_from_tables(spark: SparkSession, root: str) -> DataFrame:
                      out).drop("mark")
 
 
-# Reference SQL (DuckDB): the row count each stored table must hold.
+# DuckDB SQL stating the same result: the row count each stored table must hold.
 def _batch_sql() -> str:
     sources = {"bronze_events": "shop_events", "bronze_products": "shop_products", "bronze_users": "shop_users",
                "silver_events": f"({ENRICH_BATCH_SQL})", "silver_sessions": f"({SESSIONS_BATCH_SQL})",

@@ -63,7 +63,7 @@ def lean_incremental_run_from_tables(spark: SparkSession, root: str) -> DataFram
     return run_lean(spark, table_path(root, "shop_events"), scratch_path(spark, "lean_run"), "parquet")
 
 
-# Reference SQL (DuckDB): row counts of the stored tables and the saved mark.
+# DuckDB SQL stating the same result: row counts of the stored tables and the saved mark.
 def _lean_sql() -> str:
     sources = {"silver_events": ENRICH_LEAN_SQL, "silver_sessions": SESSIONS_LEAN_SQL, "gold_hourly": HOURLY_LEAN_SQL,
                "gold_products": PRODUCT_LEAN_SQL, "gold_users": USER_ACTIVITY_LEAN_SQL,

@@ -101,7 +101,7 @@ def rich_mode_run_from_tables(spark: SparkSession, root: str) -> DataFrame:
                          "incremental", QUERY_AS_OF)
 
 
-# Reference SQL (DuckDB): row counts of the stored tables and the saved mark.
+# DuckDB SQL stating the same result: row counts of the stored tables and the saved mark.
 def _rich_sql(events_filter: str | None = None) -> str:
     sources = {"silver_events": ENRICH_RICH_SQL, "silver_sessions": SESSIONS_RICH_SQL, "gold_hourly": HOURLY_RICH_SQL,
                "gold_products": PRODUCT_RICH_SQL, "gold_users": RFM_PERCENT_RANK_SQL, "gold_geo": GEO_SQL,

@@ -29,7 +29,7 @@ def sink_mirrored_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(mart.schema).parquet(mirror)
 
 
-# Reference SQL (DuckDB): each read-back equals its input table or mart.
+# DuckDB SQL stating the same result: each read-back equals its input table or mart.
 CSV_ROUNDTRIP_SQL = "SELECT * FROM shop_products"
 SINK_JSON_SQL = "SELECT * FROM shop_orders"
 SINK_MIRRORED_SQL = PRODUCT_LEAN_SQL

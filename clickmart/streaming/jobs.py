@@ -105,7 +105,7 @@ def stream_fanout_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*TYPE_WINDOW_COLUMNS)
 
 
-# Reference SQL (DuckDB).  After one pass over the whole table the sink holds
+# DuckDB SQL stating the same result.  After one pass over the whole table the sink holds
 # exactly the windows that end at or before the final watermark: the latest
 # event time minus the delay.
 

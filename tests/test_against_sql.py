@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Every query with DuckDB SQL equals that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = _cases()
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_equals_reference_sql(spark, sf0001, name, job, sql):
+def test_query_equals_duckdb_sql(spark, sf0001, name, job, sql):
     assert_same_rows(job(spark, sf0001), sql, sf0001, ignore=OPEN, ordered=name in ORDERED)
 
 
