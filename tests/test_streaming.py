@@ -91,3 +91,35 @@ def test_raw_landing_skips_invalid_json_and_caps_file_size(spark, tmp_root):
     assert lines == sorted(['{"a": 1}', "[1, 2, 3]"] + [f'{{"n": {i}}}' for i in range(12)])
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert all(sum(1 for _ in open(os.path.join(out, f))) <= 5 for f in files)
+
+
+def _user_events(spark, folder, name, rows):
+    """Write made-up user-event messages (time, user, action) as one landed file."""
+    data = []
+    for i, (ts, user, action) in enumerate(rows):
+        payload = {"event_id": f"{name}-{i}", "session_id": f"SES_{user}", "user_id": user, "event_timestamp": ts,
+                   "action": action}
+        data.append(("shop.user-events", 0, i, user, json.dumps(payload), BROKER_TIME))
+    spark.createDataFrame(data, MESSAGE).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+
+
+def test_exact_kpi_windows_across_runs(spark, tmp_root):
+    folder, out, ck = (os.path.join(tmp_root, p) for p in ("in", "out", "ck"))
+
+    def run():
+        stream = landed_messages_stream(spark, folder + "/*")
+        windows.to_parquet(windows.kpi_window(stream), out, ck, available_now=True).awaitTermination()
+        return {r["window_start"].strftime("%H:%M"): (r["total_events"], r["active_users"], r["active_sessions"],
+                                                      r["purchases"], r["conversion_rate"])
+                for r in spark.read.parquet(out).collect()}
+
+    _user_events(spark, folder, "run1", [("2024-12-14T10:00:05", "a", "page_view"),
+                                         ("2024-12-14T10:00:20", "a", "purchase"),
+                                         ("2024-12-14T10:00:30", "b", "add_to_cart"),
+                                         ("2024-12-14T10:08:00", "c", "page_view")])
+    assert run() == {"10:00": (3, 2, 2, 1, 50.0)}
+    _user_events(spark, folder, "run2", [("2024-12-14T10:00:10", "z", "purchase"),
+                                         ("2024-12-14T10:07:00", "d", "page_view"),
+                                         ("2024-12-14T10:15:00", "e", "page_view")])
+    # z is behind the watermark; the 10:00 window is not written again.
+    assert run() == {"10:00": (3, 2, 2, 1, 50.0), "10:06": (1, 1, 1, 0, 0.0), "10:08": (1, 1, 1, 0, 0.0)}
