@@ -35,7 +35,7 @@ def state_paths(root: str) -> tuple[str, str]:
 def run_lean(spark: SparkSession, bronze_path: str, root: str, fmt: str = "parquet") -> DataFrame:
     check_format(fmt)
     mark_path, arrival_path = state_paths(root)
-    bronze = scan_by_format(spark, fmt, bronze_path)
+    bronze = scan_by_format(spark, fmt, bronze_path, with_arrival=True)
     if bronze.isEmpty():
         stored_mark = read_mark(spark, mark_path)
         return counts(spark, root, LEAN_TABLES, stored_mark)

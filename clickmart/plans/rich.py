@@ -75,7 +75,7 @@ def run_rich_mode(spark: SparkSession, bronze_path: str, root: str, mode: str, a
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     check_format(fmt)
     mark_path = table_at(root, "state_mark")
-    bronze = scan_by_format(spark, fmt, bronze_path)
+    bronze = scan_by_format(spark, fmt, bronze_path, with_arrival=True)
     selection = select(bronze, mode, as_of, hours, read_mark(spark, mark_path))
     if selection.isEmpty():
         return counts(spark, root, RICH_TABLES, read_mark(spark, mark_path))

@@ -17,18 +17,26 @@ class EmptyBronze(Exception):
     """Raised by jobs that must stop, writing nothing, when bronze holds no rows."""
 
 
-def scan_json(spark: SparkSession, path: str) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
     """JSON lines with an inferred schema; unreadable lines land in ``_corrupt_record``.
 
     Inference types a key holding only integers as bigint, only numbers as
     double, and anything mixed or textual as string (a number read into a
     string column keeps its text).  Columns come in sorted name order.
+    ``with_arrival`` adds ``ingestion_timestamp`` (the file's modification
+    time) and ``source_file`` where the payloads lack them, so incremental
+    loads can find new arrivals in raw landings.
     """
     df = (spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
           .option("samplingRatio", 1.0).json(path))
     if CORRUPT not in df.columns:
         df = df.withColumn(CORRUPT, F.lit(None).cast(T.StringType()))
-    return df.select(*sorted(df.columns))
+    arrival = {}
+    if with_arrival and "ingestion_timestamp" not in df.columns:
+        arrival["ingestion_timestamp"] = F.col("_metadata.file_modification_time")
+    if with_arrival and "source_file" not in df.columns:
+        arrival["source_file"] = F.col("_metadata.file_path")
+    return df.select(*sorted(df.columns), *[e.alias(n) for n, e in arrival.items()])
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +50,10 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
-def scan_by_format(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+def scan_by_format(spark: SparkSession, fmt: str, path: str, with_arrival: bool = False) -> DataFrame:
     """Open bronze in ``fmt`` (parquet or json); any other format fails before reading."""
     check_format(fmt)
-    return scan_parquet(spark, path) if fmt == "parquet" else scan_json(spark, path)
+    return scan_parquet(spark, path) if fmt == "parquet" else scan_json(spark, path, with_arrival)
 
 
 def require_rows(df: DataFrame) -> DataFrame:

@@ -105,3 +105,15 @@ def test_empty_bronze_or_selection_writes_nothing(spark, tmp_root):
     rich_root = os.path.join(tmp_root, "rich")
     out = run_rich_mode(spark, bronze, rich_root, "today", "2024-05-05 12:00:00").collect()
     assert not os.path.exists(rich_root) and all(r["rows"] is None for r in out)
+
+
+def test_lean_run_over_raw_json_bronze(spark, sf0001, tmp_root):
+    messages = spark.read.parquet(table_path(sf0001, "event_messages"))
+    raw = os.path.join(tmp_root, "raw")
+    (messages.filter((F.col("topic") == "shop.user-events") & F.col("value").isNotNull())
+     .select("value").write.text(raw))
+    out = run_lean(spark, raw, os.path.join(tmp_root, "lean"), "json").collect()
+    rows = {r["table_name"]: r["rows"] for r in out}
+    assert rows["silver_events"] > 0 and rows["silver_sessions"] > 0
+    again = run_lean(spark, raw, os.path.join(tmp_root, "lean"), "json").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, out))
