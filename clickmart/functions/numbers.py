@@ -51,13 +51,14 @@ MONEY = "decimal(38,10)"
 
 
 def money_sum(c) -> Column:
-    return F.sum(_col(c).cast(MONEY)).cast("double")
+    """Exact sum; a value that is not a number (text in a raw landing) counts as NULL."""
+    return F.sum(_col(c).try_cast(MONEY)).cast("double")
 
 
 def money_avg(c) -> Column:
-    """Mean of the non-NULL values: the exact sum over their count; NULL when none."""
-    col = _col(c)
-    return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col))
+    """Mean of the numeric values: the exact sum over their count; NULL when there are none."""
+    value = _col(c).try_cast(MONEY)
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
 # DuckDB's decimal-to-double cast is not always correctly rounded, so the
