@@ -22,7 +22,7 @@ from clickmart.operators.marts import (CONVERSION_FUNNEL_SQL, DEVICE_SQL, GEO_SQ
                                        PRODUCT_RICH_SQL, conversion_funnel, device, geo, hourly_batch, product_batch,
                                        product_rich)
 from clickmart.operators.segments import RFM_NTILE_SQL, rfm_ntile
-from clickmart.operators.sessions import SESSIONS_BATCH_SQL, SESSIONS_RICH_SQL, sessions_batch, sessions_rich
+from clickmart.operators.sessions import SESSIONS_BATCH_SQL, SESSIONS_RICH_SQL, sessions_batch
 from clickmart.session import table_path
 from clickmart.sources.tables import SHOP_TABLES, shop_events, shop_products, shop_users
 
@@ -93,19 +93,29 @@ def latest_sessions(sessions: DataFrame, k: int = 5) -> DataFrame:
     return sessions.orderBy(*order).limit(k).orderBy(*order)
 
 
-def _counts_row(counts: dict[str, DataFrame]) -> DataFrame:
-    """One row holding a named count per input, built from a union (no cross join)."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).withColumn("name", F.lit(name)) for name, df in counts.items()]
-    stacked = reduce(DataFrame.unionByName, parts)
-    return stacked.agg(*[F.max(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in counts])
-
-
 def load_audit(bronze: DataFrame) -> DataFrame:
-    """Rows read, rejected by cleaning, removed as duplicates, written, and sessions built."""
+    """Rows read, rejected by cleaning, removed as duplicates, written, and sessions built.
+
+    Three counting branches over the same scan, combined by a union and one
+    aggregate (no cross join).  Silver is computed once: its row count and
+    its number of distinct (user, username, session) keys, which is the row
+    count of the rich session table, come from the same aggregate.
+    """
     cleaned = clean_rich(bronze)
     silver = enrich_rich(dedup_event_id(cleaned))
-    counts = _counts_row({"rows_read": bronze, "rows_after_cleaning": cleaned, "rows_written": silver,
-                          "sessions_built": sessions_rich(silver)})
+    one = F.lit(1)
+    parts = [
+        bronze.agg(F.count(one).alias("n")).select(F.lit("rows_read").alias("name"), "n"),
+        cleaned.agg(F.count(one).alias("n")).select(F.lit("rows_after_cleaning").alias("name"), "n"),
+        silver.agg(F.count(one).alias("written"),
+                   F.count_distinct(F.struct("user_id", "username", "session_id")).alias("sessions"))
+        .select(F.explode(F.array(F.struct(F.lit("rows_written").alias("name"), F.col("written").alias("n")),
+                                  F.struct(F.lit("sessions_built").alias("name"), F.col("sessions").alias("n"))))
+                .alias("p")).select("p.name", "p.n"),
+    ]
+    stacked = reduce(DataFrame.unionByName, parts)
+    names = ["rows_read", "rows_after_cleaning", "rows_written", "sessions_built"]
+    counts = stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("n"))).alias(n) for n in names])
     return counts.select(
         "rows_read", "rows_after_cleaning",
         (F.col("rows_read") - F.col("rows_after_cleaning")).alias("invalid_removed"),
