@@ -9,7 +9,7 @@ then the event id, then the value itself, so they never depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import money_avg, money_avg_sql, money_sum, money_sum_sql, ratio, round2, round2_sql
@@ -72,12 +72,30 @@ def sessions_batch(events: DataFrame) -> DataFrame:
     )
 
 
+def first_events(events: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """The earliest event of each ``keys`` group by (event time, event id), with ``columns`` renamed.
+
+    A ``row_number() == 1`` window, which Spark limits per input partition
+    before the shuffle, so a huge session sends one row per partition.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    first = events.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    return first.select(*[F.col(k).alias(f"__first_{k}") for k in keys],
+                        *[F.col(src).alias(dst) for dst, src in columns.items()])
+
+
 def sessions_rich(events: DataFrame) -> DataFrame:
-    first = F.min_by(
-        F.struct("country", "membership_level", "device_type", "browser", "event_date", "session_duration_sec"),
-        F.struct("event_timestamp", "event_id"))
-    out = events.groupBy("user_id", "username", "session_id").agg(
-        first.alias("__first"),
+    """Rich sessions.
+
+    Event ids are unique in rich silver, so the first event is one row: its
+    attributes come from a partially limited window joined back on the
+    session key, which keeps the measures below in a hash aggregate.
+    """
+    keys = ["user_id", "username", "session_id"]
+    first = first_events(events, keys, {"country": "country", "membership_level": "membership_level",
+                                        "primary_device": "device_type", "primary_browser": "browser",
+                                        "session_date": "event_date", "session_duration_sec": "session_duration_sec"})
+    out = events.groupBy(*keys).agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("total_events"),
@@ -100,14 +118,11 @@ def sessions_rich(events: DataFrame) -> DataFrame:
         F.bool_or("is_bot").alias("is_bot_session"),
         F.bool_or("is_mobile").alias("is_mobile_session"),
     )
+    on = [out[k].eqNullSafe(first[f"__first_{k}"]) for k in keys]
+    out = out.join(first, on, "left").drop(*[f"__first_{k}" for k in keys])
     return out.select(
-        "user_id", "username", "session_id",
-        F.col("__first.country").alias("country"),
-        F.col("__first.membership_level").alias("membership_level"),
-        F.col("__first.device_type").alias("primary_device"),
-        F.col("__first.browser").alias("primary_browser"),
-        F.col("__first.event_date").alias("session_date"),
-        F.col("__first.session_duration_sec").alias("session_duration_sec"),
+        "user_id", "username", "session_id", "country", "membership_level", "primary_device", "primary_browser",
+        "session_date", "session_duration_sec",
         "session_start", "session_end", "total_events", "unique_actions", "unique_products",
         "session_duration_min", "page_views", "product_views", "cart_adds", "cart_removes", "clicks",
         "searches", "purchases", "product_interactions", "total_price_viewed", "avg_price_viewed",

@@ -52,3 +52,9 @@ def test_reads_after_a_mark_prune_partitions(spark, sf0001, tmp_root):
     plan = _plan(read_after_partition(spark, path, "2024-06-30"))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+
+
+def test_rich_sessions_aggregate_by_hash(spark, sf0001):
+    from clickmart.operators import sessions
+    plan = _plan(sessions.sessions_rich_from_tables(spark, sf0001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
