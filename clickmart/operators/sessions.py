@@ -1,10 +1,11 @@
 """Session roll-ups of silver events.
 
 A session is the ``session_id`` the shop supplied, per user: there is no
-gap splitting, so a session crossing midnight stays one row.  Aggregates
-are declarative, so Spark combines them map-side before the shuffle on the
-session key.  "First event" attributes use ``min_by`` over the event time,
-then the event id, then the value itself, so they never depend on row order.
+gap splitting, so a session crossing midnight stays one row.  Measures
+are declarative hash aggregates, so Spark combines them map-side before the
+shuffle on the session key.  "First event" attributes come from a window
+limited per partition before its shuffle, earliest by event time, then event
+id, then the value itself, so they never depend on row order.
 """
 
 from __future__ import annotations
@@ -17,11 +18,6 @@ from clickmart.operators.enrich import ENRICH_BATCH_SQL, ENRICH_LEAN_SQL, ENRICH
 from clickmart.sources.tables import shop_events
 
 
-def _first(value: str, tie_break_on_value: bool = True) -> Column:
-    order = [F.col("event_timestamp"), F.col("event_id")] + ([F.col(value)] if tie_break_on_value else [])
-    return F.min_by(F.col(value), F.struct(*order))
-
-
 def _count_action(name: str) -> Column:
     return F.count_if(F.col("action") == name)
 
@@ -40,13 +36,28 @@ def sessions_lean(events: DataFrame) -> DataFrame:
     return out.withColumns({"year": F.year("session_start"), "month": F.month("session_start")})
 
 
+def _smallest_nulls_first(col: str) -> Column:
+    """The smallest value of a group, NULL when any value is NULL (NULL sorts first)."""
+    return F.when(F.count_if(F.col(col).isNull()) > 0, F.lit(None)).otherwise(F.min(col))
+
+
 def sessions_batch(events: DataFrame) -> DataFrame:
-    out = events.groupBy("user_id", "session_id").agg(
+    """Batch sessions.
+
+    Device and browser come from the first event, earliest by (event time,
+    event id); rows tied there are all kept (``rank() == 1``, limited per
+    partition before the shuffle) and the smallest value wins, per column.
+    The measures stay in a hash aggregate and the two are joined on the key.
+    """
+    keys = ["user_id", "session_id"]
+    w = Window.partitionBy(*keys).orderBy(F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    tied = events.withColumn("__rank", F.rank().over(w)).filter(F.col("__rank") == 1)
+    first = tied.groupBy(*[F.col(k).alias(f"__first_{k}") for k in keys]).agg(
+        _smallest_nulls_first("device_type").alias("device"), _smallest_nulls_first("browser").alias("browser"))
+    out = events.groupBy(*keys).agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("total_events"),
-        _first("device_type").alias("device"),
-        _first("browser").alias("browser"),
         F.count_distinct("action").alias("unique_actions"),
         F.count_distinct("product_id").alias("unique_products"),
         F.max("session_duration_sec").alias("session_duration_sec"),
@@ -57,6 +68,8 @@ def sessions_batch(events: DataFrame) -> DataFrame:
         F.count_if("is_bot").alias("bot_events"),
         _duration_min().alias("session_duration_min"),
     )
+    on = [out[k].eqNullSafe(first[f"__first_{k}"]) for k in keys]
+    out = out.join(first, on, "left").drop(*[f"__first_{k}" for k in keys])
     return out.select(
         "user_id", "session_id", "session_start", "session_end", "total_events", "device", "browser",
         "unique_actions", "unique_products", "session_duration_sec", "page_views", "product_views",

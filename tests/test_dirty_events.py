@@ -103,3 +103,16 @@ def test_product_funnel(spark, bronze):
     assert p2["view_to_cart_rate"] is None
     assert p2["cart_to_purchase_rate"] == 0.0
     assert p2["product_name"] is None
+
+
+def test_first_event_ties_break_per_column(spark):
+    # Made-up rows: two events of one session share the earliest time and have no event id.
+    rows = [(None, "S9", "U9", "n", "2024-02-01T08:00:00", "user_event", "search", None, None, None, None, "/",
+             "tablet", "safari", "1.1.1.1", "X", "free", 5, T, "f"),
+            (None, "S9", "U9", "n", "2024-02-01T08:00:00", "user_event", "click", None, None, None, None, "/",
+             "mobile", None, "1.1.1.1", "X", "free", 5, T, "f"),
+            ("e1", "S9", "U9", "n", "2024-02-01T08:05:00", "user_event", "search", None, None, None, None, "/",
+             "desktop", "chrome", "1.1.1.1", "X", "free", 5, T, "f")]
+    df = spark.createDataFrame(rows, BRONZE_EVENT)
+    s9 = sessions_batch(silver_batch(df)).collect()[0]
+    assert s9["device"] == "mobile" and s9["browser"] is None and s9["total_events"] == 3

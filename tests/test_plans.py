@@ -58,3 +58,10 @@ def test_rich_sessions_aggregate_by_hash(spark, sf0001):
     from clickmart.operators import sessions
     plan = _plan(sessions.sessions_rich_from_tables(spark, sf0001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_batch_sessions_aggregate_by_hash(spark, sf0001):
+    from clickmart.operators import sessions
+    plan = _plan(sessions.sessions_batch_from_tables(spark, sf0001))
+    assert "HashAggregate" in plan
+    assert plan.count("SortAggregate") <= 2
