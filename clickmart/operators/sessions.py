@@ -47,6 +47,8 @@ def sessions_batch(events: DataFrame) -> DataFrame:
     Device and browser come from the first event, earliest by (event time,
     event id); rows tied there are all kept (``rank() == 1``, limited per
     partition before the shuffle) and the smallest value wins, per column.
+    Batch silver is unique per (session, user, time, action), so rows tied on
+    time within a session differ in action and the tied set stays small.
     The measures stay in a hash aggregate and the two are joined on the key.
     """
     keys = ["user_id", "session_id"]
