@@ -123,3 +123,27 @@ def test_exact_kpi_windows_across_runs(spark, tmp_root):
                                          ("2024-12-14T10:15:00", "e", "page_view")])
     # z is behind the watermark; the 10:00 window is not written again.
     assert run() == {"10:00": (3, 2, 2, 1, 50.0), "10:06": (1, 1, 1, 0, 0.0), "10:08": (1, 1, 1, 0, 0.0)}
+
+
+def test_decoder_adds_hour_and_keeps_broken_messages(spark):
+    from clickmart.operators.decode import decode_events, decode_orders
+    # Made-up messages: a good event, a price sent as text, a truncated payload and a NULL value.
+    values = ['{"event_id": "a", "event_timestamp": "2024-12-14 06:05:00.5", "price": 3.5}',
+              '{"event_id": "b", "event_timestamp": "2024-12-14T07:00:00", "price": "3.5"}',
+              '{"event_id": "c", "event_ti', None]
+    data = [("shop.user-events", 0, i, "k", v, BROKER_TIME) for i, v in enumerate(values)]
+    rows = decode_events(spark.createDataFrame(data, MESSAGE), with_hour=True)
+    got = [(r["event_id"], r["price"], r["hour"]) for r in rows.collect()]
+    assert sorted(got, key=str) == sorted([(None, None, None), (None, None, None), ("a", 3.5, 6), ("b", None, 7)], key=str)
+    orders = spark.createDataFrame([("shop.orders", 0, 0, "U", json.dumps(
+        {"order_id": "O", "total_amount": 200.0, "discount_applied": 0.25, "shipping_cost": 10.0,
+         "items": [{"product_id": "P", "product_name": None, "price": 1.0, "quantity": 2}]}), BROKER_TIME)], MESSAGE)
+    o = decode_orders(orders).collect()[0]
+    assert o["net_amount"] == 160.0 and o["items"][0]["quantity"] == 2
+
+
+def test_subscribe_rejects_unknown_start(spark):
+    import pytest
+    from clickmart.sources.broker import subscribe
+    with pytest.raises(ValueError):
+        subscribe(spark, "localhost:9092", ["shop.user-events"], starting="middle")
