@@ -121,3 +121,26 @@ def test_write_modes(spark, tmp_root):
         write_partitioned(df, path, ["year"], "upsert")
     with pytest.raises(AnalysisException):
         spark.read.parquet(os.path.join(tmp_root, "missing")).count()
+
+
+def test_mirror_failure_keeps_primary_and_is_raised(spark, tmp_root):
+    from clickmart.sources.files import write_mirrored
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    blocker = os.path.join(tmp_root, "blocker")
+    with open(blocker, "w") as fh:
+        fh.write("a file where the mirror's parent folder should be")
+    primary, mirror = os.path.join(tmp_root, "primary"), os.path.join(blocker, "mirror")
+    with pytest.raises(RuntimeError):
+        write_mirrored(df, primary, mirror)
+    assert sorted(map(tuple, spark.read.parquet(primary).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_json_arrival_columns(spark, tmp_root):
+    path = os.path.join(tmp_root, "raw")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w") as fh:
+        fh.write('{"event_id": "e1"}\n')
+    df = scan_json(spark, path, with_arrival=True)
+    row = df.collect()[0]
+    assert row["source_file"].endswith("part-0.json") and row["ingestion_timestamp"] is not None
+    assert "ingestion_timestamp" not in scan_json(spark, path).columns
