@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +103,8 @@ def read_mark(spark: SparkSession, path: str, default: str = DEFAULT_MARK) -> st
     """The stored mark, or ``default`` when none is stored, it was reset, or it cannot be read."""
     try:
         latest = spark.read.parquet(path).orderBy(F.col("seq").desc()).limit(1).collect()
-    except (AnalysisException, OSError):
+    except Exception:
+        # A missing, partly written or corrupt state table all mean "no usable mark".
         return default
     if not latest or latest[0]["last_processed_date"] is None:
         return default

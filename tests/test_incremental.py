@@ -117,3 +117,11 @@ def test_lean_run_over_raw_json_bronze(spark, sf0001, tmp_root):
     assert rows["silver_events"] > 0 and rows["silver_sessions"] > 0
     again = run_lean(spark, raw, os.path.join(tmp_root, "lean"), "json").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_unreadable_mark_reads_as_default(spark, tmp_root):
+    path = os.path.join(tmp_root, "mark")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as fh:
+        fh.write("not a parquet file")
+    assert read_mark(spark, path) == DEFAULT_MARK
