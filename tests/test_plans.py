@@ -65,3 +65,16 @@ def test_batch_sessions_aggregate_by_hash(spark, sf0001):
     plan = _plan(sessions.sessions_batch_from_tables(spark, sf0001))
     assert "HashAggregate" in plan
     assert plan.count("SortAggregate") <= 2
+
+
+def test_range_reads_on_typed_bronze_push_timestamp_filters(spark, tmp_root):
+    import datetime as dt
+    from clickmart.operators.incremental import read_after_date, read_day, read_last_hours
+    path = os.path.join(tmp_root, "typed")
+    spark.createDataFrame([("e1", dt.datetime(2024, 5, 1, 10)), ("e2", dt.datetime(2024, 6, 1, 10))],
+                          "event_id string, event_timestamp timestamp").write.parquet(path)
+    bronze = spark.read.parquet(path)
+    for df in (read_day(bronze, "2024-05-01"), read_after_date(bronze, "2024-05-15"),
+               read_last_hours(bronze, "2024-06-01 12:00:00", 3)):
+        scan = [line for line in _plan(df).splitlines() if "PushedFilters" in line][0]
+        assert "GreaterThanOrEqual(event_timestamp" in scan
