@@ -117,16 +117,15 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
         rows = table.select(["marks", "keys", "known"]).to_pylist()
         known = [r for r in rows if r["known"]]
         asked = [r for r in rows if not r["known"]]
-        marks = [np.frombuffer(r["marks"], np.uint32) for r in asked]
-        keys = [np.frombuffer(r["keys"], np.int32) for r in asked]
-        everything, counts = np.unique(np.concatenate([*marks, np.empty(0, np.uint32)]), return_counts=True)
-        shared = everything[counts > 1]
-        out_keys, out_marks = [], []
-        for mark, key in zip(marks, keys):
-            # Marks without a key stand last.
-            found = np.isin(mark[:len(key)], shared, assume_unique=False)
-            out_keys.append(key[found])
-            out_marks.append(mark[:len(key)][found])
+        # Marks without a key stand last in their report; they get the key -1 and no answer.
+        sizes = [(len(r["keys"]) // 4, len(r["marks"]) // 4) for r in asked]
+        marks = np.frombuffer(b"".join(r["marks"] for r in asked), np.uint32)
+        keys = np.frombuffer(b"".join(r["keys"] + b"\xff" * 4 * (n - k) for r, (k, n) in zip(asked, sizes)), np.int32)
+        order = np.argsort(marks, kind="stable")
+        same = marks[order[1:]] == marks[order[:-1]]
+        shared = order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
+        shared = shared[keys[shared] >= 0]
+        out_keys, out_marks = [keys[shared]], [marks[shared]]
         out_keys += [np.frombuffer(r["keys"], np.int32) for r in known]
         out_marks += [np.frombuffer(r["marks"], np.uint32) for r in known]
         return pa.table({"key": np.concatenate([*out_keys, np.empty(0, np.int32)]),
@@ -222,7 +221,7 @@ def repeated_windows(marked: DataFrame, splitters: np.ndarray) -> DataFrame:
                 if len(p := order[cuts[b]:cuts[b + 1]]):
                     parts = _pack(key[p], tag[p], start[p].astype(np.int32), ids[p], count[p].astype(np.uint8),
                                   (anchor - first)[p].astype(np.uint8))
-                    out.append((b, *parts, b"".join([contexts[i] for i in p.tolist()])))
+                    out.append((b, *parts, pa.compress(b"".join([contexts[i] for i in p.tolist()]), "zstd", asbytes=True)))
             if not holds.all():
                 p = ~holds
                 out.append((int(key[0]) % (len(splitters) + 1), *_pack(key[p], tag[p], start[p].astype(np.int32)), None,
@@ -237,7 +236,10 @@ def repeated_windows(marked: DataFrame, splitters: np.ndarray) -> DataFrame:
         done, rows = [r for r in rows if r["text"] is None], [r for r in rows if r["text"] is not None]
         keys, tags, starts = (all_of(n, np.int32, rows) for n in ("keys", "tags", "starts"))
         docs, counts, places = all_of("docs", np.int64, rows), all_of("counts", np.uint8, rows), all_of("places", np.uint8, rows)
-        text, ends = b"".join(r["text"] for r in rows), np.cumsum(counts.astype(np.int64) + LENGTH - 1)
+        ends = np.cumsum(counts.astype(np.int64) + LENGTH - 1)
+        bounds = ends[np.cumsum([len(r["counts"]) for r in rows]) - 1] if rows else []
+        text = b"".join(pa.decompress(r["text"], int(size), "zstd", asbytes=True)
+                        for r, size in zip(rows, np.diff(np.append(0, bounds))))
         contexts = [text[a:b] for a, b in zip(np.append(0, ends[:-1]).tolist(), ends.tolist())] if len(ends) else []
         holds = first_holders(contexts, docs)
         kept = np.flatnonzero(holds)
@@ -296,7 +298,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("doc"),
         identity.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("key"), F.shiftright(identity, 32).cast("int").alias("tag"))
-    small_batches(spark, "2m")
+    small_batches(spark, "4m")
     size = docs.agg(F.sum(F.octet_length(text)), F.count(F.lit(1))).first()
     buckets = 1 + (size[0] or 0) // BUCKET_BYTES
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
