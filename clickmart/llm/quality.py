@@ -16,9 +16,10 @@ from clickmart.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 #: A line of prose ends like this, or is a heading of at most HEADING_WORDS words.
-SENTENCE_END = "[.!?:;\\u2026\\u3002\\uFF01\\uFF1F][\"'\\u201D\\u2019\\u00BB)\\]]*\\s*$"
+SENTENCE_END = "[.!?:;\\u2026\\u3002\\uFF01\\uFF1F][\"'\\u201D\\u2019\\u00BB)\\]]*$"
 HEADING_WORDS = 12
-#: Phrases of notices that site templates put on every page.
+#: Phrases of notices that site templates put on every page, in lines of at most NOTICE_WORDS words.
+NOTICE_WORDS = 40
 BOILERPLATE = ("(?i)(all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|"
                "licensed under|released under the|sign up for|subscribe to our|click here)")
 
@@ -48,14 +49,17 @@ def _repeated_words(words: Column) -> Column:
 
 def line_passes(line: Column, max_symbols: float = 0.1, max_shouts: float = 0.3, max_bars: float = 0.1) -> Column:
     """Whether a line reads as prose: no symbol noise, shouting, menu bars or site notices, and punctuated."""
-    n_words = F.regexp_count(line, F.lit(WORD_PATTERN))
     length = F.length(line)
-    bars = F.regexp_count(line, F.lit("[|\\u00BB\\u203A\\u2022]"))
-    symbols = length - F.length(F.translate(line, SYMBOLS, ""))
-    shouts = F.regexp_count(line, F.lit("!!"))
-    punctuated = line.rlike(SENTENCE_END) | (n_words <= HEADING_WORDS)
-    return ((bars <= max_bars * n_words) & (symbols <= max_symbols * length) & (shouts <= max_shouts * n_words)
-            & ~line.rlike(BOILERPLATE) & punctuated)
+
+    def share_of(rest: Column, limit: float, whole: Column) -> Column:
+        return length - F.length(rest) <= limit * whole
+
+    n_words = length - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    punctuated = F.right(F.rtrim(line), F.lit(6)).rlike(SENTENCE_END) | (n_words <= HEADING_WORDS)
+    return (punctuated & share_of(F.replace(line, F.lit("!!"), F.lit("")), 2 * max_shouts, n_words)
+            & share_of(F.translate(line, "|\u00BB\u203A\u2022", ""), max_bars, n_words)
+            & share_of(F.translate(line, SYMBOLS, ""), max_symbols, length)
+            & ~((n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE)))
 
 
 def quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_pct: int = 50,
@@ -73,14 +77,15 @@ def quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD_PATTERN))
     # A line is compared with those before it by keeping the first of each.
     first_lines = F.array_distinct(lines)
-    measured = docs.withColumns({
-        "n_words": F.regexp_count(body, F.lit(WORD_PATTERN)).cast("long"),
+    counts = let(_words(body), lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeats")))
+    measured = docs.withColumn("_counts", counts).withColumns({
+        "n_words": F.col("_counts.words").cast("long"),
         "word_chars": F.length(F.translate(body, " \t\n\x0b\f\r", "")).cast("long"),
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": let(_words(body), _repeated_words).cast("long"),
+        "n_repeat_words": F.col("_counts.repeats").cast("long"),
         "clean_text": F.concat_ws("\n", F.filter(first_lines, lambda line: line_passes(line))),
-    })
+    }).drop("_counts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     # Repeats are not held against a document twice: the loss is measured on distinct lines.
     enough = F.length("clean_text") >= (1 - max_lost) * F.length(F.concat_ws("\n", first_lines))
