@@ -44,21 +44,23 @@ def pct_sql(a: str, b: str) -> str:
     return round2_sql(f"CAST({a} AS DOUBLE) / NULLIF({b}, 0) * 100")
 
 
-# Money sums are exact: prices are summed as decimals and cast back to double,
-# so a total (and any ratio or rounding of it) does not depend on the order
-# in which partitions are combined.
+# Prices are summed as decimals and cast back to double, so a total (and any
+# ratio or rounding of it) does not depend on the order in which partitions are
+# combined.  What a decimal cannot hold (huge, tiny and non-finite values) is
+# summed as double and added.
 MONEY = "decimal(38,10)"
 
 
 def money_sum(c) -> Column:
-    """Exact sum; a value that is not a number (text in a raw landing) counts as NULL."""
-    return F.sum(_col(c).try_cast(MONEY)).cast("double")
+    """Sum of the numeric values; one that is not a number (text in a raw landing) counts as NULL."""
+    exact, value = _col(c).try_cast(MONEY), _col(c).try_cast("double")
+    rest = F.sum(value - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + rest
 
 
 def money_avg(c) -> Column:
-    """Mean of the numeric values: the exact sum over their count; NULL when there are none."""
-    value = _col(c).try_cast(MONEY)
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    """Mean of the numeric values: their sum over their count; NULL when there are none."""
+    return F.try_divide(money_sum(c), F.count(_col(c).try_cast("double")))
 
 
 # DuckDB's decimal-to-double cast is not always correctly rounded, so the

@@ -22,9 +22,13 @@ from clickmart.sources.tables import event_messages
 EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 
 
+#: Only standard JSON is decoded: no single quotes, and no NaN or Infinity.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
     value = F.col("value").cast("string")
-    return messages.select(F.from_json(value, schema, {"mode": "PERMISSIVE"}).alias("__p")).select("__p.*")
+    return messages.select(F.from_json(value, schema, STRICT).alias("__p")).select("__p.*")
 
 
 def only_topic(messages: DataFrame, topic: str) -> DataFrame:

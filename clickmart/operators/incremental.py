@@ -54,7 +54,9 @@ def read_day(bronze: DataFrame, as_of) -> DataFrame:
     ts = event_time_column(bronze)
     out = bronze.filter((ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1))))
     if all(k in bronze.columns for k in DAY_KEYS):
-        out = out.filter((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+        # Unpartitioned bronze declares these columns too, but leaves them NULL.
+        for key in DAY_KEYS:
+            out = out.filter((F.col(key) == getattr(day, key)) | F.col(key).isNull())
     return out
 
 

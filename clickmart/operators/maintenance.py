@@ -21,6 +21,7 @@ folders are read, and every row of a selected day moves together.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,10 @@ def spread_by_day(df: DataFrame, max_files: int, rows_per_file: int = 1_000_000)
     per_day = (df.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("__rows"))
                .withColumn("__files", F.least(F.lit(max_files),
                                               F.greatest(F.lit(1), F.ceil(F.col("__rows") / rows_per_file)))))
-    tagged = df.join(F.broadcast(per_day.drop("__rows")), DAY_KEYS, "left")
+    # Rows without a date form a partition too, so the days are matched null-safely.
+    days = F.broadcast(per_day.drop("__rows").withColumnsRenamed({k: f"__{k}" for k in DAY_KEYS}))
+    same_day = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in DAY_KEYS])
+    tagged = df.join(days, same_day, "left").drop(*[f"__{k}" for k in DAY_KEYS])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__files"))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return tagged.withColumn("__salt", salt).repartition(partitions, *DAY_KEYS, "__salt").drop("__files", "__salt")

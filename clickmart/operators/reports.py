@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,7 +130,7 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         try:
             df = spark.read.parquet(path)
             parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-        except AnalysisException:
+        except PySparkException:
             parts.append(spark.createDataFrame([(name, None)], "table_name string, rows bigint"))
     return reduce(DataFrame.unionByName, parts)
 

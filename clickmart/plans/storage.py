@@ -77,11 +77,21 @@ def refresh_silver_dates(all_rows: DataFrame, new_rows: DataFrame, build_silver,
     if first_run:
         write_partitioned(build_silver(all_rows), silver_path, DAY_KEYS, mode="overwrite")
         return
+    spark = all_rows.sparkSession
     dates = touched_dates_of(all_rows, new_rows)
     if not dates:
         return
     on_dates = all_rows.filter(F.to_date(event_time_column(all_rows)).isin(dates))
     ids = on_dates.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     candidates = all_rows.join(ids, "event_id", "left_semi")
-    rebuilt = build_silver(candidates).filter(F.col("event_date").isin(dates))
-    write_partitioned(rebuilt, silver_path, DAY_KEYS, mode="overwrite_partitions")
+    rebuilt = build_silver(candidates).filter(F.col("event_date").isin(dates)).persist()
+    try:
+        # Replacing partitions leaves alone a day whose last event moved to another day: it is emptied first.
+        stored = spark.read.parquet(silver_path).filter(F.col("event_date").isin(dates)).select("event_date")
+        for row in stored.distinct().join(rebuilt, "event_date", "left_anti").collect():
+            day = row["event_date"]
+            folder = os.path.join(silver_path, f"year={day.year}", f"month={day.month}", f"day={day.day}")
+            rebuilt.limit(0).drop(*DAY_KEYS).write.mode("overwrite").parquet(folder)
+        write_partitioned(rebuilt, silver_path, DAY_KEYS, mode="overwrite_partitions")
+    finally:
+        rebuilt.unpersist()

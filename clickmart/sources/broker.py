@@ -38,17 +38,14 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: list[str], st
             .load())
 
 
-def landed_messages_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                           topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_messages_stream(spark: SparkSession, folder: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed broker messages (Parquet files in ``folder``) read as a stream, in the broker's shape.
 
     ``key`` and ``value`` become UTF-8 bytes as the broker delivers them.
     Files are the unit of rate limiting here (``maxFilesPerTrigger``);
-    ``file_glob`` picks the message files when the folder holds others.
+    ``folder`` may be a glob, so that a table stored as one file can be streamed.
     """
     reader = spark.readStream.schema(MESSAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(folder)

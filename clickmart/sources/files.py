@@ -71,8 +71,9 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     doubled inside, and records may span lines on reading; NULL is an empty
     field, so an empty string would read back as NULL.
     """
-    options = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
-    df.write.mode("overwrite").options(**options).csv(path)
+    options = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(maxRecordsPerFile="1000000", **options).csv(path)
     return df.sparkSession.read.schema(df.schema).options(multiLine="true", **options).csv(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.numbers import pct_sql
 from clickmart.operators.decode import DECODE_EVENTS_SQL, DECODE_METRICS_SQL, DECODE_ORDERS_SQL
 from clickmart.schemas import TOPIC_METRICS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_USER_EVENTS
-from clickmart.session import prepare, scratch_path
+from clickmart.session import prepare, scratch_path, table_path
 from clickmart.sources.broker import landed_messages_stream
 from clickmart.streaming import ingest, windows
 
@@ -22,7 +22,8 @@ ALL_TOPICS = [TOPIC_USER_EVENTS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_METRICS]
 
 def messages(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
     prepare(spark)
-    return landed_messages_stream(spark, root, "event_messages.parquet", topics)
+    # Written as a glob, the path fits a table stored as one file and one stored as a folder of files.
+    return landed_messages_stream(spark, table_path(root, "event_messages").removesuffix("t") + "[t]", topics)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
