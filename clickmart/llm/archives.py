@@ -35,7 +35,7 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     archive = F.concat(F.lit("pages-"), F.coalesce(F.floor(F.col(page_id) / per_archive).cast("string"), F.lit("none")))
     records = pages.select(F.col(page_id).alias("page_id"), archive.alias("archive"),
                            F.concat(head.cast("binary"), body, F.lit(END).cast("binary")).alias("record"))
-    # Offsets follow from lengths alone, so the running total moves no page.
+    # An archive has a bounded number of pages, so its running total fits one task.
     before = Window.partitionBy("archive").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
     return records.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("long"))
 
