@@ -1,34 +1,32 @@
 """Decoding of broker messages into typed rows.
 
-Each message value is a JSON object.  ``from_json`` with a declared schema
-gives one row per message: a field of the wrong type (a price sent as text)
-becomes NULL, and a NULL, truncated or non-object value gives a row whose
-fields are all NULL, so bad messages are kept and counted downstream
-instead of failing a micro-batch.  The same functions decode a batch read
+Each message value is a JSON object, read strictly into one row per message: a
+field of the wrong type (a price sent as text, an id sent as a number) becomes
+NULL, and a NULL, truncated or non-object value gives a row whose fields are all
+NULL, so bad messages are kept and counted downstream instead of failing a
+micro-batch.  The same functions decode a batch read
 of landed messages and a live stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmart.functions.json_text import json_fields
 from clickmart.functions.times import parse_event_time, time_sql
-from clickmart.schemas import (EVENT_FIELDS, EVENT_PAYLOAD, METRIC_PAYLOAD, ORDER_PAYLOAD, TOPIC_METRICS, TOPIC_ORDERS,
-                               TOPIC_USER_EVENTS)
+from clickmart.schemas import (EVENT_FIELDS, EVENT_PAYLOAD, METRIC_PAYLOAD, ORDER_PAYLOAD, PAGE_VIEW_PAYLOAD, TOPIC_METRICS,
+                               TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_USER_EVENTS)
 from clickmart.sources.tables import event_messages
 
 EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 
 
-#: Only standard JSON is decoded: no single quotes, and no NaN or Infinity.
-STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def _payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    value = F.col("value").cast("string")
-    return messages.select(F.from_json(value, schema, STRICT).alias("__p")).select("__p.*")
+    return json_fields(messages, F.col("value").cast("string"), schema)
 
 
 def only_topic(messages: DataFrame, topic: str) -> DataFrame:
@@ -66,6 +64,17 @@ def decode_metrics(messages: DataFrame) -> DataFrame:
     return rows.withColumn("event_time", parse_event_time("timestamp"))
 
 
+def decode_page_views(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Page-view messages with their load time and referrer, a parsed time and partition fields.
+
+    Columns of the messages to ``keep``, such as their place on the broker, come first.
+    """
+    rows = json_fields(messages, F.col("value").cast("string"), PAGE_VIEW_PAYLOAD, keep)
+    ts = F.col("event_timestamp")
+    return rows.withColumn("event_timestamp", parse_event_time("event_timestamp")).withColumns(
+        {"ingestion_timestamp": F.current_timestamp(), "year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)})
+
+
 def decode_events_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return decode_events(only_topic(event_messages(spark, root), TOPIC_USER_EVENTS))
 
@@ -78,6 +87,10 @@ def decode_metrics_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return decode_metrics(only_topic(event_messages(spark, root), TOPIC_METRICS))
 
 
+def decode_page_views_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return decode_page_views(only_topic(event_messages(spark, root), TOPIC_PAGE_VIEWS))
+
+
 # DuckDB SQL stating the same result: JSON fields typed the way the decoder types them.
 _OBJ = "(CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END)"
 
@@ -86,8 +99,7 @@ def _field_sql(name: str, kind: str, src: str = "j") -> str:
     path = f"'$.\"{name}\"'"
     t = f"json_type({src}, {path})"
     if kind == "string":
-        return (f"(CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({src}, {path}) "
-                f"WHEN {t} IS NULL OR {t} = 'NULL' THEN NULL ELSE CAST(json_extract({src}, {path}) AS VARCHAR) END)")
+        return f"(CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({src}, {path}) END)"
     if kind == "double":
         return f"(CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract({src}, {path}) AS DOUBLE) END)"
     if kind == "int":
@@ -100,9 +112,9 @@ def _kind(t: T.DataType) -> str:
     return {T.StringType(): "string", T.DoubleType(): "double", T.IntegerType(): "int"}[t]
 
 
-def _payload_sql(fields: list[tuple[str, T.DataType]], topic: str) -> str:
+def _payload_sql(fields: list[tuple[str, T.DataType]], topic: str, keep: str = "") -> str:
     cols = ", ".join(f"{_field_sql(n, _kind(t))} AS {n}" for n, t in fields)
-    return f"SELECT {cols} FROM (SELECT {_OBJ} AS j FROM event_messages WHERE topic = '{topic}') m"
+    return f"SELECT {keep}{cols} FROM (SELECT *, {_OBJ} AS j FROM event_messages WHERE topic = '{topic}') m"
 
 
 _ET = time_sql("event_timestamp")
@@ -112,6 +124,15 @@ SELECT * REPLACE ({_ET} AS event_timestamp), now()::TIMESTAMP AS ingestion_times
 FROM ({_payload_sql(EVENT_FIELDS, TOPIC_USER_EVENTS)}) p
 """
 
+_PAGE_VIEW_FIELDS = [(f.name, f.dataType) for f in PAGE_VIEW_PAYLOAD.fields]
+#: Page views with their place on the broker; the event time is still text.
+DECODED_PAGE_VIEWS_SQL = _payload_sql(_PAGE_VIEW_FIELDS, TOPIC_PAGE_VIEWS, '"timestamp", "partition", "offset", ')
+DECODE_PAGE_VIEWS_SQL = f"""
+SELECT * REPLACE ({_ET} AS event_timestamp), now()::TIMESTAMP AS ingestion_timestamp,
+       CAST(year({_ET}) AS INTEGER) AS year, CAST(month({_ET}) AS INTEGER) AS month, CAST(day({_ET}) AS INTEGER) AS day
+FROM ({_payload_sql(_PAGE_VIEW_FIELDS, TOPIC_PAGE_VIEWS)}) p
+"""
+
 _METRIC_FIELDS = [(f.name, f.dataType) for f in METRIC_PAYLOAD.fields]
 DECODE_METRICS_SQL = f"""
 SELECT *, {time_sql('"timestamp"')} AS event_time FROM ({_payload_sql(_METRIC_FIELDS, TOPIC_METRICS)}) p

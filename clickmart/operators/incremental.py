@@ -6,16 +6,15 @@
 * ``read_after_partition`` compares ``(year, month, day)`` in order, so the
   predicate is on partition columns only and older folders are never listed
   for reading.
-* The high-water mark is kept as an append-only, one-row-per-store state
-  table: the latest entry wins and a reset is an entry without a date, so
-  no file is ever deleted or rewritten in place.
+* The high-water mark is a state table of one row, replaced by each store and
+  emptied by a reset.  A mark lost while it is replaced reads as the default,
+  which only makes the next load start earlier.
 * ``touched_dates`` finds the event dates an increment must rebuild.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.times import event_time_column, time_sql
 from clickmart.operators.enrich import ENRICH_LEAN_SQL, silver_lean
 from clickmart.operators.ingest import DAY_KEYS, read_bronze_events
+from clickmart.schemas import MARK
 from clickmart.session import scratch_path
 from clickmart.sources.tables import shop_events
 
@@ -86,31 +86,27 @@ def compute_mark(load: DataFrame) -> DataFrame:
 
 def store_mark(spark: SparkSession, path: str, mark: str | None) -> None:
     """Record ``mark`` as the current mark; ``None`` (an empty load) leaves it as it was."""
-    if mark is None:
-        return
-    _append_mark(spark, path, mark)
+    if mark is not None:
+        _replace_mark(spark, path, [(mark,)])
 
 
 def reset_mark(spark: SparkSession, path: str) -> None:
     """Forget the mark: the next read gives the default."""
-    _append_mark(spark, path, None)
+    _replace_mark(spark, path, [])
 
 
-def _append_mark(spark: SparkSession, path: str, mark: str | None) -> None:
-    row = spark.createDataFrame([(time.time_ns(), mark)], "seq bigint, last_processed_date string")
-    row.coalesce(1).write.mode("append").parquet(path)
+def _replace_mark(spark: SparkSession, path: str, rows: list[tuple[str]]) -> None:
+    spark.createDataFrame(rows, MARK).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def read_mark(spark: SparkSession, path: str, default: str = DEFAULT_MARK) -> str:
     """The stored mark, or ``default`` when none is stored, it was reset, or it cannot be read."""
     try:
-        latest = spark.read.parquet(path).orderBy(F.col("seq").desc()).limit(1).collect()
+        stored = spark.read.schema(MARK).parquet(path).first()
     except Exception:
         # A missing, partly written or corrupt state table all mean "no usable mark".
         return default
-    if not latest or latest[0]["last_processed_date"] is None:
-        return default
-    return latest[0]["last_processed_date"]
+    return stored["last_processed_date"] if stored and stored["last_processed_date"] else default
 
 
 def high_water_mark_from_tables(spark: SparkSession, root: str) -> DataFrame:

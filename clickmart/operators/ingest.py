@@ -3,7 +3,7 @@
 Landing keeps every row as it arrived, repeats included, and adds the
 partition fields of the event (or order) time.  Events land by
 ``year/month/day`` and replace only the days present in the input;
-orders land by ``year/month``; product and user snapshots replace the
+orders are added by ``year/month``; product and user snapshots replace the
 previous snapshot whole.  Unparsable times go to the NULL partition.
 """
 
@@ -55,10 +55,14 @@ def land_events(events: DataFrame, bronze_path: str) -> None:
 
 
 def land_orders(orders: DataFrame, bronze_path: str) -> None:
-    """Land orders by year and month of the order time; status updates stay as separate rows."""
+    """Add orders to bronze by year and month of the order time; status updates stay as separate rows.
+
+    Nothing stored is replaced, so a load may hold any part of a month.  Orders landed twice are harmless:
+    silver orders keep one row per order.
+    """
     if "ingestion_timestamp" not in orders.columns:
         orders = orders.withColumn("ingestion_timestamp", F.current_timestamp())
-    write_partitioned(with_month_partitions(orders), bronze_path, MONTH_KEYS, mode="overwrite_partitions")
+    write_partitioned(with_month_partitions(orders), bronze_path, MONTH_KEYS, mode="append")
 
 
 def snapshot(df: DataFrame) -> DataFrame:

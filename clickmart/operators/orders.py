@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.times import parse_event_time
 from clickmart.session import scratch_path
 from clickmart.sources.files import write_partitioned
-from clickmart.sources.tables import shop_orders
+from clickmart.sources.tables import shop_orders, shop_products
 
 
 def silver_orders(orders: DataFrame) -> DataFrame:
@@ -38,6 +38,28 @@ def order_revenue_daily(orders: DataFrame) -> DataFrame:
         F.count_if(~cancelled & F.col("net_amount").isNull()).alias("unpriced_orders"))
 
 
+def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, buyers, units, revenue and margin per product sold, from the items of silver ``orders``.
+
+    Cancelled orders are left out.  An order counts once for a product however often it lists it.  Revenue is
+    before the order's discount and shipping; the margin is NULL for products without a known cost.
+    """
+    items = (orders.filter(~F.col("order_status").eqNullSafe("cancelled"))
+             .select("order_id", "user_id", F.explode("items").alias("item"))
+             .select("order_id", "user_id", "item.product_id", "item.price", "item.quantity")
+             .filter(F.col("product_id").isNotNull()))
+    # Cost is one value per product, so units and revenue of the items that have a price give the margin.
+    revenue = F.col("price") * F.col("quantity")
+    sold = items.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        F.sum("quantity").alias("units"), F.sum(revenue).alias("revenue"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("quantity"))).alias("priced_units"))
+    catalog = products.select("product_id", "product_name", "category", "cost")
+    return sold.join(catalog, "product_id", "left").select(
+        "product_id", "product_name", "category", "orders", "buyers", "units", "revenue",
+        (F.col("revenue") - F.col("cost") * F.col("priced_units")).alias("margin"))
+
+
 def silver_orders_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders stored by year and month, and read back."""
     path = scratch_path(spark, "silver_orders")
@@ -48,3 +70,7 @@ def silver_orders_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def order_revenue_daily_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return order_revenue_daily(silver_orders(shop_orders(spark, root)))
+
+
+def product_sales_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return product_sales(silver_orders(shop_orders(spark, root)), shop_products(spark, root))

@@ -38,6 +38,11 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: list[str], st
             .load())
 
 
+def land_messages(messages: DataFrame, folder: str, per_file: int = DEFAULT_MAX_OFFSETS) -> None:
+    """Store messages in files of at most ``per_file``, so that a stream can take them in batches of that size."""
+    messages.write.option("maxRecordsPerFile", str(per_file)).parquet(folder)
+
+
 def landed_messages_stream(spark: SparkSession, folder: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed broker messages (Parquet files in ``folder``) read as a stream, in the broker's shape.
 

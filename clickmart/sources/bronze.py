@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmart.functions.json_text import STRICT, is_json_object
 from clickmart.operators.ingest import read_bronze_events
 
 CORRUPT = "_corrupt_record"
@@ -17,26 +20,37 @@ class EmptyBronze(Exception):
     """Raised by jobs that must stop, writing nothing, when bronze holds no rows."""
 
 
+def _key_types(objects: DataFrame) -> dict[str, str]:
+    """Type of every key of the JSON objects in ``line``; one row per key reaches the Spark driver."""
+    values = objects.select(F.explode(F.from_json("line", "map<string,variant>", STRICT)).alias("key", "value"))
+    kinds = values.groupBy("key").agg(F.schema_of_variant_agg("value").alias("kind")).collect()
+    types = {}
+    for key, kind in kinds:
+        kind = re.sub(r"DECIMAL\(\d+,\s*\d+\)|FLOAT", "DOUBLE", kind.replace("OBJECT<", "STRUCT<"))
+        types[key] = re.sub(r"\b(VARIANT|VOID)\b", "STRING", kind)
+    return types
+
+
 def scan_json(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
-    """JSON lines with an inferred schema; unreadable lines land in ``_corrupt_record``.
+    """JSON lines with an inferred schema: one row per line, blank lines included.
 
-    Inference types a key holding only integers as bigint, only numbers as
-    double, and anything mixed or textual as string (a number read into a
-    string column keeps its text).  Columns come in sorted name order.
+    A line that is anything but one JSON object lands in ``_corrupt_record``, with all keys NULL.  A key
+    holding only integers is bigint, only numbers double, and anything mixed or textual string (a number
+    read into a string column is written as JSON).  Columns come in sorted name order.
     ``with_arrival`` adds ``ingestion_timestamp`` (the file's modification
     time) and ``source_file`` where the payloads lack them, so incremental
     loads can find new arrivals in raw landings.
     """
-    df = (spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-          .option("samplingRatio", 1.0).json(path))
-    if CORRUPT not in df.columns:
-        df = df.withColumn(CORRUPT, F.lit(None).cast(T.StringType()))
-    arrival = {}
-    if with_arrival and "ingestion_timestamp" not in df.columns:
-        arrival["ingestion_timestamp"] = F.col("_metadata.file_modification_time")
-    if with_arrival and "source_file" not in df.columns:
-        arrival["source_file"] = F.col("_metadata.file_path")
-    return df.select(*sorted(df.columns), *[e.alias(n) for n, e in arrival.items()])
+    arrived = {"ingestion_timestamp": F.col("_metadata.file_modification_time"), "source_file": F.col("_metadata.file_path")}
+    lines = spark.read.text(path).select(F.col("value").alias("line"), *[c.alias(f"_{n}") for n, c in arrived.items()])
+    line = F.when(is_json_object(F.col("line")), F.col("line"))
+    types = _key_types(lines.select(line.alias("line")).filter("line IS NOT NULL"))
+    schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])
+    rows = lines.withColumn("object", F.from_json(line, schema, STRICT) if types else F.lit(None))
+    found = {name: F.col("object")[name] for name in types}
+    found[CORRUPT] = F.when(line.isNull(), F.col("line"))
+    added = [F.col(f"_{name}").alias(name) for name in arrived if with_arrival and name not in types]
+    return rows.select(*[found[name].alias(name) for name in sorted(found)], *added)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmart.functions.json_text import is_json
 from clickmart.operators.decode import decode_events, decode_orders, only_topic
 from clickmart.schemas import TOPIC_ORDERS, TOPIC_USER_EVENTS
 
@@ -82,7 +83,7 @@ def land_raw_json(messages: DataFrame, path: str, checkpoint: str, trigger: str
                   available_now: bool = False, records_per_file: int = RAW_RECORDS_PER_FILE) -> StreamingQuery:
     """Land valid JSON values of the user-event topic unchanged, one per line."""
     value = F.col("value").cast("string")
-    valid = only_topic(messages, TOPIC_USER_EVENTS).filter(value.isNotNull() & F.try_parse_json(value).isNotNull())
+    valid = only_topic(messages, TOPIC_USER_EVENTS).filter(is_json(value))
     writer = (valid.select(value.alias("value")).writeStream.format("text").outputMode("append")
               .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", str(records_per_file)))
     return _trigger(writer, trigger, available_now).start(path)

@@ -14,7 +14,8 @@ from clickmart.functions.numbers import pct_sql
 from clickmart.operators.decode import DECODE_EVENTS_SQL, DECODE_METRICS_SQL, DECODE_ORDERS_SQL
 from clickmart.schemas import TOPIC_METRICS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_USER_EVENTS
 from clickmart.session import prepare, scratch_path, table_path
-from clickmart.sources.broker import landed_messages_stream
+from clickmart.sources.broker import land_messages, landed_messages_stream
+from clickmart.sources.tables import event_messages
 from clickmart.streaming import ingest, windows
 
 ALL_TOPICS = [TOPIC_USER_EVENTS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_METRICS]
@@ -60,9 +61,15 @@ def land_raw_json_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_kafka_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """All topics' messages from the earliest offset, stored as they arrive, then read back."""
+    """All topics' messages from the earliest offset, stored batch by batch, then read back.
+
+    They are first put into files of the largest batch allowed, and each batch takes one file.
+    """
     out, ck = _paths(spark, "messages")
-    (messages(spark, root, ALL_TOPICS).writeStream.format("parquet").outputMode("append")
+    folder = scratch_path(spark, "messages_landed")
+    land_messages(event_messages(spark, root), folder)
+    stream = landed_messages_stream(spark, folder, ALL_TOPICS, max_files_per_trigger=1)
+    (stream.writeStream.format("parquet").outputMode("append")
      .option("checkpointLocation", ck).trigger(availableNow=True).start(out).awaitTermination())
     return spark.read.parquet(out)
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from clickmart.operators import cleaning, decode, dedup, enrich, incremental, ingest, marts, reports, segments, sessions
-from clickmart.plans import batch, lean, rich
+from clickmart.plans import batch, lean, page_views, rich
 from clickmart.sources import file_jobs
 from clickmart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -35,6 +35,7 @@ def _cases():
         ("sink_json", file_jobs.sink_json_from_tables, file_jobs.SINK_JSON_SQL),
         ("sink_mirrored", file_jobs.sink_mirrored_from_tables, file_jobs.SINK_MIRRORED_SQL),
     ]
+    cases.append(("page_performance", page_views.page_performance_from_tables, page_views.PAGE_PERFORMANCE_SQL))
     for name in ("stream_events_to_bronze", "stream_orders_to_bronze", "stream_sized_batches", "land_raw_json",
                  "source_kafka", "stream_type_window", "stream_activity_window", "stream_activity_window_approx",
                  "stream_kpi_window", "stream_fanout"):
@@ -57,7 +58,7 @@ def test_query_equals_duckdb_sql(spark, sf0001, name, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].startswith(("clean_", "dedup_", "enrich_", "sessions_", "hourly_", "product_",
-                                                   "user_activity_", "rfm_", "decode_", "touched", "geo", "device",
+                                                   "user_activity_", "rfm_", "decode_", "page_", "touched", "geo", "device",
                                                    "conversion", "session_"))]
 
 
