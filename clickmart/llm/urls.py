@@ -2,9 +2,10 @@
 
 A rule decides the pages it fits.  For every other page the host decides:
 trust starts at hosts whose pages the rules allow and follows links forward,
-distrust starts at hosts whose pages the rules block and follows links
-backward, since a host that links to bad hosts is suspect.  Both are
-personalised PageRank walks over the host graph, run as joins and sums.
+divided among the links of each host.  Distrust is the chance that a reader who
+starts at a host and follows its links meets a blocked page, so it depends on
+where the host links to and not on how many others link there as well.  Both are
+walks with restarts over the host graph, run as joins and sums.
 """
 
 from __future__ import annotations
@@ -62,10 +63,10 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float, rounds: int, every: int = 5) -> DataFrame:
-    """Personalised PageRank: ``score`` per host after ``rounds`` steps from the ``score`` of ``seeds``.
+    """``score`` per host after ``rounds`` steps from the ``score`` of ``seeds``.
 
-    Each step restarts at the seeds and sends ``damping`` of every host's score along its links.  Scores are
-    in units of the restart mass: a host keeps at least its own seed.
+    Each step restarts at the seeds and sends ``damping`` of every host's score, times the ``share`` of the
+    edge, along its edges.  A host keeps at least its own seed.
     """
     seeds = frozen(seeds.select("host", "score"))
     if seeds.isEmpty() or edges.isEmpty():
@@ -98,9 +99,9 @@ def judge_urls(pages: DataFrame, url: str = "url", html: str = "html", rules: li
         *[F.avg((F.coalesce(F.col("verdict"), F.lit("")) == side).cast("double")).alias(side)
           for side in ("allow", "block")]))
     links = frozen(host_links(placed, "host", html))
-    inward = links.groupBy("dst").agg(F.sum("share").alias("total"))
-    reversed_links = links.join(inward, "dst").select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("share") / F.col("total")).alias("share"))
+    # A reader meets a blocked page on the host itself or, failing that, behind one of its links.
+    reversed_links = links.join(shares, links["src"] == shares["host"]).select(
+        F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("share") * (1 - F.col("block"))).alias("share"))
     scored = [spread(shares.filter(F.col(side) > 0).select("host", F.col(side).alias("score")), edges, damping, rounds)
               .withColumnRenamed("score", name)
               for side, name, edges in (("allow", "trust", links), ("block", "distrust", reversed_links))]

@@ -156,6 +156,14 @@ def test_url_rules_and_links(spark):
         7: ("m.example.com", "/en/a", "example.com/en/", "block"), 8: ("example.com", "", None, "allow")}
 
 
+def test_distrust_does_not_depend_on_the_number_of_linking_hosts(spark):
+    bad, good = '<a href="http://bad.net/">', "".join(f'<a href="http://good{i}.org/">' for i in range(9))
+    rows = [(f"http://h{i}.org/", bad) for i in range(40)]
+    rows += [("http://bad.net/es/", ""), ("http://mostly-good.org/", bad + good)]
+    found = {r["host"]: r["verdict"] for r in urls.judge_urls(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found == {**{f"h{i}.org": "block" for i in range(40)}, "bad.net": "block", "mostly-good.org": "allow"}
+
+
 def test_page_text(spark):
     html = ("<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a href=/>Home</a></nav><div class='ad'>"
             "Buy</div><article><h1>Head</h1><p>One <b>two</b>&amp;\n three<p>Last<aside>No</aside></article><div id=comments>"
