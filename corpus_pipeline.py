@@ -21,10 +21,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each class of near-duplicates."""
-    classes = simhash.near_duplicates(docs, width=4, budget=4)
-    first = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each class of near-duplicates: one with the smallest id, or without any if none has an id."""
+    # Ids may be null or shared by different texts, so rows are told apart by their content as well.
+    named = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content")))
+    classes = simhash.near_duplicates(named, doc_id="_row", width=4, budget=4)
+    first = classes.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +41,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question."""
-    found = contamination.find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark question, whether or not they have an id of their own."""
+    named = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    found = contamination.find_benchmark_items(named, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
+    return named.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

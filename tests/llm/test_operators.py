@@ -9,6 +9,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from clickmart.llm import (archives, contamination, language, licenses, mixing, pages, passages, quality, simhash,
                            urls)
 from clickmart.llm.common import WORD_PATTERN
@@ -76,6 +77,23 @@ def test_near_duplicates_equal_all_pairs(docs):
         i: (f"{p:016x}", root[i]) for i, p in prints.items()}
 
 
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[2]), (3, texts[3]), (None, texts[3]),
+            (5, texts[4]), (4, texts[4]), (None, texts[4])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (4, texts[4])]))
+
+
+def test_contaminated_rows_without_an_id_go(spark, tmp_root):
+    asked = "how many stone bridges cross the river between the old market and the harbor"
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{tmp_root}/benchmark.parquet")
+    rows = [(None, asked), (None, prose(1, 30)), (2, asked), (2, prose(2, 30))]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), tmp_root)
+    assert {r["text"] for r in kept.collect()} == {prose(1, 30), prose(2, 30)}
+
+
 def test_trie_walk_splits_large_groups(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP", 8)
     rng = random.Random(5)
