@@ -2,7 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question asked
 again with other values has the same template.  Windows of template words are
-joined by hash.  A passage matches if it holds enough of a question's windows in
+joined by hash, and so are windows of the words as they are, for questions that
+are short, consist of values, or are copied without their capitals.  A passage matches if it holds enough of a question's windows in
 order, and if its values follow the question's: equal values stay equal, and
 different values stay different.
 """
@@ -21,6 +22,8 @@ UNITS = ("mm|cm|km|kg|mg|lb|oz|ml|litres?|liters?|metres?|meters?|miles?|feet|in
 MARK = "\x01"
 #: What separates words: everything but letters, digits and marks.
 SEPARATORS = "[^\\p{L}\\p{N}\\x01]+"
+#: Letters of scripts written without spaces (Thai to Khmer, kana, Han); each counts as a word.
+UNSPACED = "[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]"
 
 
 def _marked(text: Column) -> Column:
@@ -36,20 +39,36 @@ def _template(word: Column) -> Column:
     return F.when(F.startswith(word, F.lit(MARK)), F.substring(word, 1, 2)).otherwise(word)
 
 
-def template_windows(df: DataFrame, text: str, keep: list[str], width: int) -> DataFrame:
-    """One row per window: the ``keep`` columns, ``pos``, the ``words`` and the ``hash`` of their template.
+def _plain(word: Column) -> Column:
+    """The word without mark and type."""
+    return F.when(F.startswith(word, F.lit(MARK)), F.substring(word, 3, 1 << 30)).otherwise(word)
 
-    Windows with fewer than two fixed words say too little to be compared and are left out.
+
+def question_windows(df: DataFrame, text: str, keep: list[str], width: int, shorter: list[int], whole: bool) -> DataFrame:
+    """One row per window: the ``keep`` columns, ``pos``, the words from there on, and whether it is ``exact``, its width ``n`` and ``hash``.
+
+    Every ``width`` words give an exact window, and one of their template if it has at least two fixed words: with
+    fewer it says too little.  Exact windows of the ``shorter`` widths are added; if ``whole``, only those that are
+    all of their text.  A single word counts only if it is all of its text.
     """
-    split = df.select(*keep, F.split(F.trim(F.regexp_replace(
-        F.lower(_marked(F.coalesce(F.col(text), F.lit("")))), SEPARATORS, " ")), " ").alias("words"))
+    marked = F.lower(_marked(F.coalesce(F.col(text), F.lit(""))))
+    spaced = F.when(marked.rlike(UNSPACED), F.regexp_replace(marked, UNSPACED, " $0 ")).otherwise(marked)
+    split = df.select(*keep, F.split(F.trim(F.regexp_replace(spaced, SEPARATORS, " ")), " ").alias("words"))
     # Zipping the words with themselves, shifted, keeps every step in compiled code.
     shifted = [F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(width)]
     window = [F.col(f"w.w{k}") for k in range(width)]
     values = sum((F.startswith(w, F.lit(MARK)).cast("int") for w in window), F.lit(0))
-    return (split.select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "w"))
-            .filter(window[-1].isNotNull() & (window[0] != "") & (window[-1] != "") & (values <= width - 2))
-            .select(*keep, "pos", F.xxhash64(*map(_template, window)).alias("hash"), "w"))
+    full = window[-1].isNotNull()
+    kinds = [(False, width, full & (values <= width - 2), F.xxhash64(*map(_template, window))),
+             (True, width, full, F.xxhash64(*map(_plain, window)))]
+    for n in shorter:
+        fits = window[n - 1].isNotNull() & ((F.col("size") == n) if whole or n == 1 else F.lit(True))
+        kinds.append((True, n, fits, F.xxhash64(*map(_plain, window[:n]))))
+    hashes = F.array(*[F.struct(F.lit(exact).alias("exact"), F.lit(n).alias("n"), F.when(fits, value).alias("hash"))
+                       for exact, n, fits, value in kinds])
+    return (split.select(*keep, F.size("words").alias("size"), F.posexplode(F.arrays_zip(*shifted)).alias("pos", "w"))
+            .filter(window[0] != "").select(*keep, "pos", "w", F.explode(hashes).alias("h"))
+            .filter("h.hash IS NOT NULL").select(*keep, "pos", "w", "h.*"))
 
 
 def _values(window: str, width: int) -> Column:
@@ -65,30 +84,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
 
     Columns: ``doc_id``, ``item_id``, ``n_windows`` of the item, ``n_found`` in the document, ``containment``
     (their ratio, at least ``containment``) and ``n_changed``, the values that differ from the benchmark's.
-    Items shorter than ``width`` words have no window and are not searched for.  Null and empty texts match
-    nothing.  Rows that share an id count as one document or item; a null id is an id like any other.
+    An item is searched for by the templates of its windows and by their exact words without case; of the two, the
+    search that finds more of it counts.  An item shorter than ``width`` words is one window, and a single word is
+    found only in a document that holds nothing else.  Null and empty texts match nothing.  Rows that share an id count as one document or item; a null id is an id like any other.
     """
-    asked = template_windows(benchmark, item_text, [item_id], width).select(
-        F.col(item_id).alias("item_id"), F.col("pos").alias("item_pos"), "hash", _values("w", width).alias("asked"))
+    asked = question_windows(benchmark, item_text, [item_id], width, list(range(1, width)), True).select(
+        F.col(item_id).alias("item_id"), F.col("pos").alias("item_pos"), "exact", "n", "hash", _values("w", width).alias("asked"))
     asked = sized(asked.distinct())
-    totals = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("n_windows"))
-    said = template_windows(docs, text, [doc_id], width).withColumnRenamed(doc_id, "doc_id")
-    pairs = F.arrays_zip("asked", _values("w", width).alias("said"))
-    hits = said.join(asked, "hash").select(
-        "doc_id", "item_id", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"), pairs.alias("pairs"))
+    totals = asked.groupBy(F.col("item_id").alias("_item"), F.col("exact").alias("_exact")).agg(
+        F.countDistinct("item_pos").alias("n_windows"))
+    shorter = [r["n"] for r in asked.filter(F.col("n") < width).select("n").distinct().collect()]
+    said = question_windows(docs, text, [doc_id], width, shorter, False).withColumnRenamed(doc_id, "doc_id")
+    # Exact windows have no values to compare.
+    pairs = F.when(~F.col("exact"), F.arrays_zip("asked", _values("w", width).alias("said"))).otherwise(F.array())
+    hits = said.join(asked, ["exact", "n", "hash"]).select(
+        "doc_id", "item_id", "exact", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"), pairs.alias("pairs"))
     # Windows of one copy of a question share their shift; each copy has values of its own.
-    copies = hits.groupBy("doc_id", "item_id", "shift").agg(
+    copies = hits.groupBy("doc_id", "item_id", "exact", "shift").agg(
         F.collect_set("item_pos").alias("found"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
     consistent = ((F.size(F.array_distinct(F.col("values.asked"))) == F.size("values"))
                   & (F.size(F.array_distinct(F.col("values.said"))) == F.size("values")))
     changed = F.size(F.filter("values", lambda p: p["asked"] != p["said"]))
-    found = (copies.filter(consistent).select("doc_id", "item_id", changed.alias("changed"), F.explode("found").alias("pos"))
-             .groupBy("doc_id", "item_id").agg(F.countDistinct("pos").alias("n_found"), F.max("changed").alias("n_changed")))
-    matched = found.join(totals, found["item_id"].eqNullSafe(totals["item_id"])).drop(totals["item_id"])
-    share = F.col("n_found") / F.col("n_windows")
-    return matched.filter(share >= containment).select(
-        "doc_id", "item_id", "n_windows", "n_found", share.alias("containment"), "n_changed")
+    found = (copies.filter(consistent)
+             .select("doc_id", "item_id", "exact", changed.alias("changed"), F.explode("found").alias("pos"))
+             .groupBy("doc_id", "item_id", "exact")
+             .agg(F.countDistinct("pos").alias("n_found"), F.max("changed").alias("n_changed")))
+    matched = found.join(totals, F.col("item_id").eqNullSafe(F.col("_item")) & (F.col("exact") == F.col("_exact")))
+    share = (F.col("n_found") / F.col("n_windows")).alias("containment")
+    best = F.max(F.struct(share, "exact", "n_windows", "n_found", "n_changed")).alias("best")
+    return matched.groupBy("doc_id", "item_id").agg(best).filter(F.col("best.containment") >= containment).select(
+        "doc_id", "item_id", "best.n_windows", "best.n_found", "best.containment", "best.n_changed")
 
 
 def contamination_from_tables(spark: SparkSession, root: str) -> DataFrame:

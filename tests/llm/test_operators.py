@@ -144,6 +144,16 @@ def test_benchmark_questions_with_other_values(spark):
     assert contamination.find_benchmark_items(texts.limit(0), items).count() == 0
 
 
+def test_short_valued_unspaced_and_lower_cased_questions(spark):
+    asked = ["Who wrote Hamlet?", "Compute 12 + 7 * 3 - 4", "Which river flows through Paris and Rouen?",
+             "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u5ea7\u57ce\u5e02", "Yes"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    texts = [f"{prose(i, 9)} {text.lower()} {prose(i + 9, 9)}" for i, text in enumerate(asked[:3])]
+    texts += [f"\u8bf7\u95ee{asked[3]}\u5462", "yes", "Yes, who wrote Macbeth? Compute 12 + 8"]
+    found = contamination.find_benchmark_items(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items)
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(i, i, 1.0) for i in range(5)]
+
+
 def test_licence_notices(spark):
     rows = [(i, f"{prose(i, 40)} {text} {prose(i + 1, 40)}") for i, (_, text) in enumerate(licenses.TEMPLATES)]
     found = licenses.scan_licenses(spark.createDataFrame([*rows, (90, None), (91, prose(5, 90))], "doc_id int, text string"))
