@@ -4,8 +4,7 @@ Numbers, names and units are replaced by typed placeholders, so a question asked
 again with other values has the same template.  Windows of template words are
 joined by hash, and so are windows of the words as they are, for questions that
 are short, consist of values, or are copied without their capitals.  A passage matches if it holds enough of a question's windows in
-order, and if its values follow the question's: equal values stay equal, and
-different values stay different.
+order, and if most names that recur in the question recur in the passage.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import sized
+from clickmart.llm.common import let, sized
 from clickmart.sources.tables import read_table
 
 UNITS = ("mm|cm|km|kg|mg|lb|oz|ml|litres?|liters?|metres?|meters?|miles?|feet|inches|grams?|tons?|hours?|minutes?|"
@@ -79,13 +78,14 @@ def _values(window: str, width: int) -> Column:
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          item_id: str = "item_id", item_text: str = "text", width: int = 5,
-                         containment: float = 0.8) -> DataFrame:
+                         containment: float = 0.8, max_clashes: float = 0.25) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``n_windows`` of the item, ``n_found`` in the document, ``containment``
     (their ratio, at least ``containment``) and ``n_changed``, the values that differ from the benchmark's.
     An item is searched for by the templates of its windows and by their exact words without case; of the two, the
-    search that finds more of it counts.  An item shorter than ``width`` words is one window, and a single word is
+    search that finds more of it counts.  A copy may hold any values, but of its pairs of asked and given names at
+    most the share ``max_clashes`` may give a name of the item yet another name.  An item shorter than ``width`` words is one window, and a single word is
     found only in a document that holds nothing else.  Null and empty texts match nothing.  Rows that share an id count as one document or item; a null id is an id like any other.
     """
     asked = question_windows(benchmark, item_text, [item_id], width, list(range(1, width)), True).select(
@@ -94,17 +94,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     totals = asked.groupBy(F.col("item_id").alias("_item"), F.col("exact").alias("_exact")).agg(
         F.countDistinct("item_pos").alias("n_windows"))
     shorter = [r["n"] for r in asked.filter(F.col("n") < width).select("n").distinct().collect()]
-    said = question_windows(docs, text, [doc_id], width, shorter, False).withColumnRenamed(doc_id, "doc_id")
+    # Rows that share an id may hold copies with different names at the same place.
+    told = docs.withColumn("_text", F.xxhash64(text))
+    said = question_windows(told, text, [doc_id, "_text"], width, shorter, False).withColumnRenamed(doc_id, "doc_id")
     # Exact windows have no values to compare.
     pairs = F.when(~F.col("exact"), F.arrays_zip("asked", _values("w", width).alias("said"))).otherwise(F.array())
     hits = said.join(asked, ["exact", "n", "hash"]).select(
-        "doc_id", "item_id", "exact", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"), pairs.alias("pairs"))
+        "doc_id", "_text", "item_id", "exact", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"), pairs.alias("pairs"))
     # Windows of one copy of a question share their shift; each copy has values of its own.
-    copies = hits.groupBy("doc_id", "item_id", "exact", "shift").agg(
+    copies = hits.groupBy("doc_id", "_text", "item_id", "exact", "shift").agg(
         F.collect_set("item_pos").alias("found"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
-    consistent = ((F.size(F.array_distinct(F.col("values.asked"))) == F.size("values"))
-                  & (F.size(F.array_distinct(F.col("values.said"))) == F.size("values")))
+    # Numbers may coincide by chance, names that change from place to place tell of another question.
+    names = F.filter("values", lambda p: F.startswith(p["asked"], F.lit(f"{MARK}p")))
+    clashes = let(names, lambda n: F.size(n) - F.size(F.array_distinct(F.transform(n, lambda p: p["asked"]))))
+    consistent = clashes <= max_clashes * F.size(names)
     changed = F.size(F.filter("values", lambda p: p["asked"] != p["said"]))
     found = (copies.filter(consistent)
              .select("doc_id", "item_id", "exact", changed.alias("changed"), F.explode("found").alias("pos"))

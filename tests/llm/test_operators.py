@@ -154,6 +154,14 @@ def test_short_valued_unspaced_and_lower_cased_questions(spark):
     assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(i, i, 1.0) for i in range(5)]
 
 
+def test_questions_whose_values_coincide(spark):
+    asked = "a basket holds {} apples and {} pears so how many more apples than pears are in the basket"
+    items = spark.createDataFrame([(1, asked.format(3, 7)), (2, asked.format(5, 5))], "item_id int, text string")
+    texts = spark.createDataFrame([(1, asked.format(5, 5)), (2, asked.format(7, 3))], "doc_id int, text string")
+    found = contamination.find_benchmark_items(texts, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+
 def test_licence_notices(spark):
     rows = [(i, f"{prose(i, 40)} {text} {prose(i + 1, 40)}") for i, (_, text) in enumerate(licenses.TEMPLATES)]
     found = licenses.scan_licenses(spark.createDataFrame([*rows, (90, None), (91, prose(5, 90))], "doc_id int, text string"))
