@@ -3,7 +3,8 @@
 A page without its markup is a list of lines, one per block element.  Text is
 dense where the article stands and thin around it, so the sums of text length
 over a sliding window of lines surge where the article begins and dive where it
-ends; what lies between is kept.  Lines of menus, notices, forms and the like
+ends; what lies between the first surge and the last dive is kept, with the
+headline before it and short paragraphs after it.  Lines of menus, notices, forms and the like
 count as empty, and so do lines of links on pages that do not mark their article.
 """
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from clickmart.llm.common import small_batches
 from clickmart.sources.tables import read_table
 
-#: Elements whose content is never text.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|textarea|select|title"
+#: Elements whose content is never text; annotations repeat a formula in another notation.
+SILENT = "script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|canvas|audio|video|textarea|select|title"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[a-z/!?][^>]*(?:>|\Z)", re.I | re.S)
@@ -31,6 +32,7 @@ BLOCKS = set("address article aside blockquote body button caption center dd det
              "option p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that cannot hold other blocks: the next block ends them.
 LINES = set("p li dt dd h1 h2 h3 h4 h5 h6 td th tr option summary legend label".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = {"article", "main"}
 ASIDE = set("aside button dialog fieldset footer form head label menu nav search".split())
 ASIDE_NAMES = re.compile(
@@ -51,8 +53,8 @@ def _aside(name: str, attributes: str, in_article: bool) -> bool:
     return any(map(ASIDE_NAMES.fullmatch, words)) or bool(HIDDEN.search(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Text, length of the text that counts, and whether it stands in an article, for each line of a page."""
+def page_lines(html: str) -> list[tuple[str, int, bool, str]]:
+    """Text, length of the text that counts, whether it stands in an article, and its block, for each line of a page."""
     lines, parts, linked, link = [], [], 0, False
     # Open blocks: name, whether it or one around it is no part of the article, whether it lies in an article.
     opened = [("", False, False)]
@@ -61,9 +63,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, aside, inside = opened[-1]
+            block, aside, inside = opened[-1]
             counts = not aside and (inside or linked * 2 <= len(text))
-            lines.append((text, len(text) if counts else 0, inside))
+            lines.append((text, len(text) if counts else 0, inside, block))
         parts, linked = [], 0
 
     at = 0
@@ -98,22 +100,23 @@ def main_text(html: str, window: int = 3, surge: int = 60) -> str:
     """The article of a page, one line per block; empty if there is none.
 
     Text surges where a window of lines holds over ``surge`` characters, and dives where a whole window is empty;
-    the lines from one dive to the next are kept if the text surges between them.  On a page that marks its
-    article, or has less text than that, any text is a surge.
+    the article reaches from the dive before the first surge to the dive after the last.  It begins earlier at a
+    headline, and ends later at a paragraph.  All of its lines that count are kept.  On a page that marks its
+    article, or has less text than that, every line that counts is kept.
     """
     lines = page_lines(html)
-    marked = any(inside and size for _, size, inside in lines)
-    sizes = [size if inside or not marked else 0 for _, size, inside in lines]
+    marked = any(inside and size for _, size, inside, _ in lines)
+    sizes = [size if inside or not marked else 0 for _, size, inside, _ in lines]
     sums = [sum(sizes[max(0, i - window + 1):i + 1]) for i in range(len(sizes))]
-    limit = 0 if marked or max(sums, default=0) <= surge else surge
-    kept, start = [], 0
-    for end in range(len(sums) + 1):
-        if end == len(sums) or not sums[end]:
-            # A dive to nothing ends a stretch; it is kept if the text surged within it.
-            if max(sums[start:end], default=0) > limit:
-                kept += [lines[i][0] for i in range(start, end) if sizes[i]]
-            start = end + 1
-    return "\n".join(kept)
+    start, end = 0, len(lines)
+    dense = [i for i, total in enumerate(sums) if total > surge]
+    if dense and not marked:
+        start = max((i + 1 for i in range(dense[0]) if not sums[i]), default=0)
+        end = next((i for i in range(dense[-1], len(sums)) if not sums[i]), len(sums))
+        heads = [(lines[i][3], i) for i in range(start) if sizes[i] and lines[i][3] in HEADINGS]
+        start = next((i for name, i in reversed(heads) if name == "h1"), heads[-1][1] if heads else start)
+        end = max((i + 1 for i in range(end, len(lines)) if sizes[i] and lines[i][3] == "p"), default=end)
+    return "\n".join(lines[i][0] for i in range(start, end) if sizes[i])
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

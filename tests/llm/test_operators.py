@@ -209,6 +209,15 @@ def test_page_text(spark):
     assert found == {1: ("Head\nOne two& three\nLast", 24), 2: ("", 0), 3: ("", 0)}
 
 
+def test_thin_parts_of_an_unmarked_article_and_formulas_stay():
+    links, body = "<div><a href=/x>Share this</a></div>" * 4, prose(1, 30)
+    adverts = "<div class=ad>Buy now</div>" * 4
+    html = f"<div>Hello guest</div>{links}<h1>Head</h1>{links}<p>{body}</p>{adverts}<p>Short.</p>{adverts}<p>{body}</p>{adverts}<p>The end.</p>"
+    assert pages.main_text(html).split("\n") == ["Head", body, "Short.", body, "The end."]
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding=t>x=1</annotation></math>"
+    assert pages.main_text(f"<article><p>So {formula} holds.</p></article>") == "So x=1 holds."
+
+
 def test_archives_round_trip_and_audit(spark, tmp_root):
     given = spark.createDataFrame([(i, f"http://h/{i}", prose(i, 30)) for i in range(40)] + [(None, None, None)],
                                   "page_id int, url string, html string")
