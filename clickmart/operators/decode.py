@@ -33,9 +33,12 @@ def only_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.filter(F.col("topic") == topic)
 
 
-def decode_events(messages: DataFrame, with_hour: bool = False) -> DataFrame:
-    """User-event messages as flat event rows with a parsed time and partition fields."""
-    rows = _payload(messages, EVENT_PAYLOAD)
+def decode_events(messages: DataFrame, with_hour: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """User-event messages as flat event rows with a parsed time and partition fields.
+
+    Columns of the messages to ``keep``, such as their place on the broker, come first.
+    """
+    rows = json_fields(messages, F.col("value").cast("string"), EVENT_PAYLOAD, keep)
     ts = F.col("event_timestamp")
     rows = rows.withColumn("event_timestamp", parse_event_time("event_timestamp"))
     added = {"ingestion_timestamp": F.current_timestamp(), "year": F.year(ts), "month": F.month(ts),
@@ -118,11 +121,16 @@ def _payload_sql(fields: list[tuple[str, T.DataType]], topic: str, keep: str = "
 
 
 _ET = time_sql("event_timestamp")
+#: User events as sent; the event time is still text.
+USER_EVENTS_SQL = _payload_sql(EVENT_FIELDS, TOPIC_USER_EVENTS)
 DECODE_EVENTS_SQL = f"""
 SELECT * REPLACE ({_ET} AS event_timestamp), now()::TIMESTAMP AS ingestion_timestamp,
        CAST(year({_ET}) AS INTEGER) AS year, CAST(month({_ET}) AS INTEGER) AS month, CAST(day({_ET}) AS INTEGER) AS day
-FROM ({_payload_sql(EVENT_FIELDS, TOPIC_USER_EVENTS)}) p
+FROM ({USER_EVENTS_SQL}) p
 """
+#: Decoded user events after their time, partition and offset on the broker.
+PLACED_EVENTS_SQL = DECODE_EVENTS_SQL.replace(
+    USER_EVENTS_SQL, _payload_sql(EVENT_FIELDS, TOPIC_USER_EVENTS, '"timestamp", "partition", "offset", '))
 
 _PAGE_VIEW_FIELDS = [(f.name, f.dataType) for f in PAGE_VIEW_PAYLOAD.fields]
 #: Page views with their place on the broker; the event time is still text.

@@ -118,14 +118,15 @@ def high_water_mark_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Touched dates ---------------------------------------------------------------
 
-def touched_dates_of(bronze: DataFrame, new_rows: DataFrame) -> list[dt.date]:
+def touched_dates_of(bronze: DataFrame, new_rows: DataFrame, whole_sessions: bool = True) -> list[dt.date]:
     """Event dates to rebuild when ``new_rows`` join ``bronze`` (which holds them too).
 
     The smallest set holding the date of every new row, the dates of rows
     sharing an event id with a new row, and, repeatedly, the dates of rows
     sharing a (user, session) with a row dated in the set.  Only the set of
     calendar dates (bounded by the calendar) reaches the Spark driver
-    between iterations; the rows themselves stay distributed.
+    between iterations; the rows themselves stay distributed.  Without ``whole_sessions`` the last rule is left
+    out: events do not change with the other events of their session.
     """
     def dated(df: DataFrame) -> DataFrame:
         return df.select("event_id", "user_id", "session_id", F.to_date(event_time_column(df)).alias("d"))
@@ -134,6 +135,8 @@ def touched_dates_of(bronze: DataFrame, new_rows: DataFrame) -> list[dt.date]:
     new_ids = new.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     seed = new.select("d").union(ev.join(new_ids, "event_id", "left_semi").select("d"))
     dates = {r["d"] for r in seed.filter(F.col("d").isNotNull()).distinct().collect()}
+    if not whole_sessions:
+        return sorted(dates)
     links = (ev.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col("d").isNotNull())
              .select("user_id", "session_id", "d").distinct()).persist()
     try:

@@ -9,6 +9,7 @@ previous snapshot whole.  Unparsable times go to the NULL partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +76,19 @@ def land_snapshot(df: DataFrame, path: str) -> None:
 
 
 def read_bronze_events(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, BRONZE_EVENT_STORED)
+    """Stored events with their declared columns; the event time is text or a timestamp, as it was stored.
+
+    File landings keep the time as it arrived, streams store it parsed.
+    """
+    try:
+        stored = dict(spark.read.parquet(path).dtypes).get("event_timestamp")
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = None  # a table without files yet
+    parsed = T.StructField("event_timestamp", T.TimestampType())
+    fields = [parsed if f.name == parsed.name and stored == "timestamp" else f for f in BRONZE_EVENT_STORED.fields]
+    return read_partitioned(spark, path, T.StructType(fields))
 
 
 def read_bronze_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -9,12 +9,12 @@ repeating rows:
 * ``compact_recent`` stages, checks the staged count against the source,
   then replaces only those day partitions from the staged copy (dynamic
   partition overwrite), one file each;
-* ``compact_all`` stages the whole table, checks the count, and swaps it in
-  partition by partition with at most ``tasks`` files per partition, sized
-  by the day's row count.
+* ``compact_all`` stages the whole table with at most ``tasks`` files per
+  partition, sized by the day's row count, checks the count, and exchanges
+  the two folders.  The table as it was stays at the staging path until the
+  next compaction.
 
-Bronze is never overwritten while it is being read: every replace reads the
-staged copy.  Days are selected on the partition columns, so only their
+Bronze is never overwritten while it is being read.  Days are selected on the partition columns, so only their
 folders are read, and every row of a selected day moves together.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.ingest import DAY_KEYS, read_bronze_events
+from clickmart.sources.files import finish_swap, swap_tables
 
 STAGING_SUFFIX = "_compacted_tmp"
 
@@ -104,14 +105,15 @@ def spread_by_day(df: DataFrame, max_files: int, rows_per_file: int = 1_000_000)
 
 
 def compact_all(spark: SparkSession, bronze_path: str, tasks: int = 8, rows_per_file: int = 1_000_000) -> None:
-    """Rewrite the whole table with at most ``tasks`` files per day partition, keeping the layout."""
-    bronze = read_bronze_events(spark, bronze_path)
+    """Rewrite the whole table with at most ``tasks`` files per day partition, keeping the layout.
+
+    Rows that a stream adds while this runs are not in the staged copy, so streams into the table must be stopped.
+    An exchange that an earlier run did not finish is finished first.
+    """
     path = staging_path(bronze_path)
+    finish_swap(spark, bronze_path, path)
+    bronze = read_bronze_events(spark, bronze_path)
     (spread_by_day(bronze, tasks, rows_per_file).write.mode("overwrite").option("compression", "snappy")
      .partitionBy(*DAY_KEYS).parquet(path))
-    staged = read_bronze_events(spark, path)
-    _checked(bronze, staged)
-    # The swap is spread the same way, so each replaced day gets the same file count.
-    (spread_by_day(staged, tasks, rows_per_file).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-     .partitionBy(*DAY_KEYS).parquet(bronze_path))
+    _checked(bronze, read_bronze_events(spark, path))
+    swap_tables(spark, bronze_path, path)

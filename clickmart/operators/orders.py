@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.times import parse_event_time
+from clickmart.functions.times import parse_event_time, time_sql
+from clickmart.schemas import BRONZE_ORDER
 from clickmart.session import scratch_path
 from clickmart.sources.files import write_partitioned
 from clickmart.sources.tables import shop_orders, shop_products
@@ -74,3 +75,12 @@ def order_revenue_daily_from_tables(spark: SparkSession, root: str) -> DataFrame
 
 def product_sales_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return product_sales(silver_orders(shop_orders(spark, root)), shop_products(spark, root))
+
+
+# DuckDB SQL stating the same silver orders.
+_OTHERS = ", ".join(f"{f.name} NULLS FIRST" for f in BRONZE_ORDER.fields if f.name not in ("order_id", "ingestion_timestamp"))
+SILVER_ORDERS_SQL = f"""
+SELECT * REPLACE (lower(trim(order_status, ' ')) AS order_status, {time_sql('order_timestamp')} AS order_timestamp),
+       total_amount - total_amount * discount_applied + shipping_cost AS net_amount
+FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_timestamp DESC, {_OTHERS}) = 1
+"""

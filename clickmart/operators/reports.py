@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,11 +129,11 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in paths.items():
         try:
-            df = spark.read.parquet(path)
-            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-        except PySparkException:
-            parts.append(spark.createDataFrame([(name, None)], "table_name string, rows bigint"))
-    return reduce(DataFrame.unionByName, parts)
+            rows = spark.read.parquet(path).count()
+        except (PySparkException, Py4JJavaError):  # a damaged file shows only when it is read
+            rows = None
+        parts.append((name, rows))
+    return spark.createDataFrame(parts, "table_name string, rows bigint")
 
 
 # Jobs over the stored tables.

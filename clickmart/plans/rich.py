@@ -3,7 +3,7 @@
 ``run_rich_full`` builds the widest silver events and sessions from all
 bronze and every rich mart from them.  ``run_rich_mode`` selects bronze rows
 by mode (full, incremental after the mark, the as-of day, or the last
-hours), appends the selection to the run's landing store, and rebuilds the
+hours), adds those not selected before to the run's landing store, and rebuilds the
 silver dates it touches from everything selected so far, so silver is
 never replaced by one selection alone.  Marts are rebuilt from all of
 silver; the mark (latest event date in silver) is saved last.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.functions.times import time_sql
 from clickmart.operators.enrich import ENRICH_RICH_SQL, silver_rich
@@ -25,6 +26,7 @@ from clickmart.operators.marts import (CONVERSION_FUNNEL_SQL, DEVICE_SQL, GEO_SQ
 from clickmart.operators.segments import RFM_PERCENT_RANK_SQL, rfm_percent_rank
 from clickmart.operators.sessions import SESSIONS_RICH_SQL, sessions_rich
 from clickmart.plans.storage import counts, read_stored, refresh_silver_dates, store, table_at
+from clickmart.schemas import BRONZE_EVENT
 from clickmart.session import scratch_path, table_path
 from clickmart.sources.bronze import check_format, scan_by_format
 from clickmart.sources.files import write_partitioned
@@ -81,8 +83,13 @@ def run_rich_mode(spark: SparkSession, bronze_path: str, root: str, mode: str, a
         return counts(spark, root, RICH_TABLES, read_mark(spark, mark_path))
     landing = table_at(root, "landing_selected")
     first_run = read_stored(spark, root, "silver_events") is None
-    selection.write.mode("append").parquet(landing)
-    selected = spark.read.parquet(landing)
+    # Raw JSON is typed anew in every run; one declared schema lets the selections lie in one table.
+    selection = selection.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in selection.columns else F.lit(None).cast(f.dataType))
+                                   .alias(f.name) for f in BRONZE_EVENT.fields])
+    landed = read_stored(spark, root, "landing_selected")
+    fresh = selection if landed is None else selection.subtract(landed)
+    fresh.write.mode("append").parquet(landing)
+    selected = spark.read.schema(BRONZE_EVENT).parquet(landing)
     refresh_silver_dates(selected, selection, silver_rich, table_at(root, "silver_events"), first_run)
     _marts(spark, root, as_of)
     return counts(spark, root, RICH_TABLES, read_mark(spark, mark_path))

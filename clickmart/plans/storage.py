@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,20 +48,38 @@ def counts(spark: SparkSession, root: str, names: list[str], mark: str | None =
     return out.withColumn("mark", F.lit(mark_date).cast("date"))
 
 
-# Arrival watermark: the latest ingestion time a run has processed, kept as
-# an append-only state table like the date mark.
+# Arrival watermark: the latest ingestion time a run has processed, kept as a
+# table of one row like the date mark.  If it is lost while it is replaced, the
+# next run takes all rows as new, which gives the same tables.
 
 def read_arrival(spark: SparkSession, path: str) -> dt.datetime | None:
     try:
-        latest = spark.read.parquet(path).orderBy(F.col("seq").desc()).limit(1).collect()
+        stored = spark.read.schema("arrived_until timestamp").parquet(path).first()
     except AnalysisException:
         return None
-    return latest[0]["arrived_until"] if latest else None
+    return stored["arrived_until"] if stored else None
 
 
 def store_arrival(spark: SparkSession, path: str, until: dt.datetime) -> None:
-    row = spark.createDataFrame([(time.time_ns(), until)], "seq bigint, arrived_until timestamp")
-    row.coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame([(until,)], "arrived_until timestamp").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def replace_parts(rows: DataFrame, path: str, keys: list[str], parts: list[tuple]) -> None:
+    """Store ``rows`` in place of the partitions ``parts`` of a table, given by their values of ``keys``.
+
+    ``rows`` must not be read from that table.  Replacing partitions leaves alone those that got no rows, such as
+    a day whose last event moved to another day, so these are emptied.
+    """
+    rows = rows.persist()
+    try:
+        filled = {tuple(row) for row in rows.select(*keys).distinct().collect()}
+        held = {tuple(row) for row in rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys).distinct().collect()}
+        for part in held & set(parts) - filled:
+            folder = [f"{key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for key, value in zip(keys, part)]
+            rows.limit(0).drop(*keys).write.mode("overwrite").parquet(os.path.join(path, *folder))
+        write_partitioned(rows, path, keys, mode="overwrite_partitions")
+    finally:
+        rows.unpersist()
 
 
 def refresh_silver_dates(all_rows: DataFrame, new_rows: DataFrame, build_silver, silver_path: str,
@@ -77,21 +94,11 @@ def refresh_silver_dates(all_rows: DataFrame, new_rows: DataFrame, build_silver,
     if first_run:
         write_partitioned(build_silver(all_rows), silver_path, DAY_KEYS, mode="overwrite")
         return
-    spark = all_rows.sparkSession
-    dates = touched_dates_of(all_rows, new_rows)
+    dates = touched_dates_of(all_rows, new_rows, whole_sessions=False)
     if not dates:
         return
     on_dates = all_rows.filter(F.to_date(event_time_column(all_rows)).isin(dates))
     ids = on_dates.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     candidates = all_rows.join(ids, "event_id", "left_semi")
-    rebuilt = build_silver(candidates).filter(F.col("event_date").isin(dates)).persist()
-    try:
-        # Replacing partitions leaves alone a day whose last event moved to another day: it is emptied first.
-        stored = spark.read.parquet(silver_path).filter(F.col("event_date").isin(dates)).select("event_date")
-        for row in stored.distinct().join(rebuilt, "event_date", "left_anti").collect():
-            day = row["event_date"]
-            folder = os.path.join(silver_path, f"year={day.year}", f"month={day.month}", f"day={day.day}")
-            rebuilt.limit(0).drop(*DAY_KEYS).write.mode("overwrite").parquet(folder)
-        write_partitioned(rebuilt, silver_path, DAY_KEYS, mode="overwrite_partitions")
-    finally:
-        rebuilt.unpersist()
+    rebuilt = build_silver(candidates).filter(F.col("event_date").isin(dates))
+    replace_parts(rebuilt, silver_path, DAY_KEYS, [(day.year, day.month, day.day) for day in dates])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,24 @@ def _key_types(objects: DataFrame) -> dict[str, str]:
     return types
 
 
+def _told_apart(keys: list[str]) -> dict[str, str]:
+    """A column name for each key: the key, with a number where an earlier one differs only in letter case."""
+    names: dict[str, str] = {}
+    taken = {key.lower() for key in keys}
+    for key in keys:
+        clash = key.lower() in {other.lower() for other in names}
+        names[key] = next(f"{key}_{n}" for n in count(2) if f"{key}_{n}".lower() not in taken) if clash else key
+        taken.add(names[key].lower())
+    return names
+
+
 def scan_json(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
     """JSON lines with an inferred schema: one row per line, blank lines included.
 
     A line that is anything but one JSON object lands in ``_corrupt_record``, with all keys NULL.  A key
     holding only integers is bigint, only numbers double, and anything mixed or textual string (a number
-    read into a string column is written as JSON).  Columns come in sorted name order.
+    read into a string column is written as JSON).  Columns come in sorted name order; of keys that differ only
+    in letter case, later ones get a number (``A``, ``a_2``).
     ``with_arrival`` adds ``ingestion_timestamp`` (the file's modification
     time) and ``source_file`` where the payloads lack them, so incremental
     loads can find new arrivals in raw landings.
@@ -46,11 +59,14 @@ def scan_json(spark: SparkSession, path: str, with_arrival: bool = False) -> Dat
     line = F.when(is_json_object(F.col("line")), F.col("line"))
     types = _key_types(lines.select(line.alias("line")).filter("line IS NOT NULL"))
     schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])
-    rows = lines.withColumn("object", F.from_json(line, schema, STRICT) if types else F.lit(None))
-    found = {name: F.col("object")[name] for name in types}
+    # Fields are read by their place, because names that differ only in letter case cannot be told apart.
+    placed = T.StructType([T.StructField(f"_{i}", field.dataType) for i, field in enumerate(schema.fields)])
+    rows = lines.withColumn("object", F.from_json(line, schema, STRICT).cast(placed) if types else F.lit(None))
+    found = {name: F.col(f"object._{i}") for i, name in enumerate(types)}
     found[CORRUPT] = F.when(line.isNull(), F.col("line"))
+    named = _told_apart(sorted(found))
     added = [F.col(f"_{name}").alias(name) for name in arrived if with_arrival and name not in types]
-    return rows.select(*[found[name].alias(name) for name in sorted(found)], *added)
+    return rows.select(*[found[name].alias(named[name]) for name in named], *added)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -48,6 +48,37 @@ def replace_table(df: DataFrame, path: str, partitions: list[str] | None = None)
     write_partitioned(df, path, partitions, mode="overwrite")
 
 
+def _moves(spark: SparkSession, *paths: str):
+    """The file system of ``paths``, and each path in its form."""
+    located = [spark._jvm.org.apache.hadoop.fs.Path(path) for path in paths]
+    return located[0].getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), *located
+
+
+def _move(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def finish_swap(spark: SparkSession, current: str, other: str) -> None:
+    """Carry out what a stopped ``swap_tables`` of the same two tables left to do, if anything."""
+    files, now, new, aside = _moves(spark, current, other, current.rstrip("/") + "_swapping")
+    if files.exists(aside):
+        if not files.exists(now):
+            _move(files, new, now)
+        _move(files, aside, new)
+
+
+def swap_tables(spark: SparkSession, current: str, other: str) -> None:
+    """Exchange two stored tables by renaming their folders; no file is copied or deleted.
+
+    Each folder is whole at every moment.  A run that stops between the renames is completed by ``finish_swap``.
+    """
+    finish_swap(spark, current, other)
+    files, now, aside = _moves(spark, current, current.rstrip("/") + "_swapping")
+    _move(files, now, aside)
+    finish_swap(spark, current, other)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read partitioned Parquet with a declared schema (partition columns typed as declared)."""
     return spark.read.schema(schema).parquet(path)

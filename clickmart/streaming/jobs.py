@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import pct_sql
-from clickmart.operators.decode import DECODE_EVENTS_SQL, DECODE_METRICS_SQL, DECODE_ORDERS_SQL
+from clickmart.operators.decode import DECODE_EVENTS_SQL, DECODE_METRICS_SQL, DECODE_ORDERS_SQL, PLACED_EVENTS_SQL
+from clickmart.operators.ingest import read_bronze_events
 from clickmart.schemas import TOPIC_METRICS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_USER_EVENTS
 from clickmart.session import prepare, scratch_path, table_path
 from clickmart.sources.broker import land_messages, landed_messages_stream
 from clickmart.sources.tables import event_messages
-from clickmart.streaming import ingest, windows
+from clickmart.streaming import ingest, live, unique, windows
 
 ALL_TOPICS = [TOPIC_USER_EVENTS, TOPIC_ORDERS, TOPIC_PAGE_VIEWS, TOPIC_METRICS]
 
@@ -34,7 +35,7 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_events_to_bronze_from_tables(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _paths(spark, "stream_events")
     ingest.events_to_bronze(messages(spark, root), out, ck, available_now=True).awaitTermination()
-    return spark.read.parquet(out)
+    return read_bronze_events(spark, out).drop("source_file")
 
 
 def stream_orders_to_bronze_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -113,6 +114,39 @@ def stream_fanout_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*TYPE_WINDOW_COLUMNS)
 
 
+def stream_revenue_window_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _paths(spark, "revenue_window")
+    windows.to_parquet(live.revenue_window(messages(spark, root)), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def _unique_events(spark: SparkSession, root: str) -> str:
+    out, ck = _paths(spark, "unique_events")
+    unique.unique_events(messages(spark, root), out, ck, available_now=True).awaitTermination()
+    return out
+
+
+def stream_unique_events_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    stored = spark.read.schema(unique.UNIQUE_EVENT).parquet(_unique_events(spark, root))
+    return stored.select(*[c for c in stored.columns if c not in unique.PLACE], *unique.PLACE)
+
+
+def stream_abandoned_carts_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Abandoned carts over the stored unique events, which are read as two streams."""
+    out, ck = _paths(spark, "abandoned_carts")
+    stored = _unique_events(spark, root)
+    adds, purchases = (unique.unique_events_stream(spark, stored) for _ in range(2))
+    windows.to_parquet(live.abandoned_carts(adds, purchases), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_live_sessions_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _paths(spark, "live_sessions")
+    events = unique.unique_events_stream(spark, _unique_events(spark, root))
+    windows.to_parquet(live.live_sessions(events), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
 # DuckDB SQL stating the same result.  After one pass over the whole table the sink holds
 # exactly the windows that end at or before the final watermark: the latest
 # event time minus the delay.
@@ -165,3 +199,43 @@ FROM (SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, count
       HAVING window_start + INTERVAL 2 MINUTE <= (SELECT max(event_timestamp) FROM t) - INTERVAL 5 MINUTE) k
 """
 STREAM_FANOUT_SQL = STREAM_TYPE_WINDOW_SQL
+
+STREAM_REVENUE_WINDOW_SQL = f"""
+WITH e AS (SELECT event_timestamp AS t, session_id FROM ({DECODE_EVENTS_SQL}) d WHERE event_timestamp IS NOT NULL),
+o AS (SELECT order_timestamp AS t, * FROM ({DECODE_ORDERS_SQL}) d WHERE order_timestamp IS NOT NULL AND order_id IS NOT NULL),
+rows AS (SELECT {_bucket_sql('t', 120)} AS window_start, session_id, NULL AS order_id, NULL AS user_id, NULL AS net FROM e
+         UNION ALL SELECT {_bucket_sql('t', 120)}, NULL, order_id, user_id, net_amount FROM o),
+paid AS (SELECT window_start, sum(net) AS net FROM (SELECT window_start, order_id, max(net) AS net FROM rows GROUP BY ALL) x GROUP BY ALL),
+w AS (SELECT window_start, count(DISTINCT session_id) AS active_sessions, count(DISTINCT order_id) AS orders,
+             count(DISTINCT user_id) AS buyers FROM rows GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, active_sessions, orders, buyers,
+       coalesce(net, 0.0) AS net_revenue, {pct_sql('orders', 'active_sessions')} AS order_rate
+FROM w JOIN paid USING (window_start)
+WHERE window_start + INTERVAL 2 MINUTE <= least((SELECT max(t) FROM e), (SELECT max(t) FROM o)) - INTERVAL 5 MINUTE
+"""
+
+STREAM_UNIQUE_EVENTS_SQL = f"""
+SELECT * EXCLUDE ("timestamp", "partition", "offset"), "partition", "offset" FROM ({PLACED_EVENTS_SQL}) e
+QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY "timestamp", "partition", "offset") = 1
+"""
+_TOLD = f"SELECT * FROM ({STREAM_UNIQUE_EVENTS_SQL}) u WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL"
+
+STREAM_ABANDONED_CARTS_SQL = f"""
+WITH u AS ({_TOLD}), p AS (SELECT * FROM u WHERE action = 'purchase'), a AS (SELECT * FROM u WHERE action = 'add_to_cart')
+SELECT event_id, user_id, session_id, product_id, price, event_timestamp AS added_at FROM a
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = a.user_id AND p.event_timestamp >= a.event_timestamp
+                  AND p.event_timestamp <= a.event_timestamp + INTERVAL 30 MINUTE)
+  AND event_timestamp + INTERVAL 30 MINUTE
+      <= least((SELECT max(event_timestamp) FROM a), (SELECT max(event_timestamp) FROM p)) - INTERVAL 5 MINUTE
+"""
+
+STREAM_LIVE_SESSIONS_SQL = f"""
+WITH u AS ({_TOLD}),
+g AS (SELECT *, event_timestamp > lag(event_timestamp) OVER w + INTERVAL 30 MINUTE AS apart FROM u
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)),
+n AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS run FROM g)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE action = 'add_to_cart') AS cart_adds, count(*) FILTER (WHERE action = 'purchase') AS purchases
+FROM n GROUP BY user_id, run
+HAVING max(event_timestamp) + INTERVAL 30 MINUTE <= (SELECT max(event_timestamp) FROM u) - INTERVAL 5 MINUTE
+"""

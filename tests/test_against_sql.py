@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from clickmart.operators import cleaning, decode, dedup, enrich, incremental, ingest, marts, reports, segments, sessions
-from clickmart.plans import batch, lean, page_views, rich
+from clickmart.operators import (audience, cleaning, decode, dedup, enrich, incremental, ingest, journeys, marts, reports,
+                                 segments, sessions, traffic)
+from clickmart.plans import batch, lean, orders, page_views, rich
 from clickmart.sources import file_jobs
 from clickmart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -19,7 +20,7 @@ ORDERED = {"top_products", "top_products_interest", "top_countries", "segment_di
 
 def _cases():
     cases = []
-    for module in (cleaning, dedup, enrich, sessions, marts, segments, reports, decode, incremental):
+    for module in (cleaning, dedup, enrich, sessions, marts, segments, reports, decode, incremental, journeys, traffic):
         for attr in dir(module):
             if attr.endswith("_from_tables"):
                 name = attr[: -len("_from_tables")]
@@ -38,9 +39,12 @@ def _cases():
     cases.append(("page_performance", page_views.page_performance_from_tables, page_views.PAGE_PERFORMANCE_SQL))
     for name in ("stream_events_to_bronze", "stream_orders_to_bronze", "stream_sized_batches", "land_raw_json",
                  "source_kafka", "stream_type_window", "stream_activity_window", "stream_activity_window_approx",
-                 "stream_kpi_window", "stream_fanout"):
+                 "stream_kpi_window", "stream_fanout", "stream_unique_events", "stream_revenue_window",
+                 "stream_abandoned_carts", "stream_live_sessions"):
         cases.append((name, getattr(stream_jobs, name + "_from_tables"), getattr(stream_jobs, name.upper() + "_SQL")))
     cases += [
+        ("user_retention", audience.user_retention_from_tables, audience.USER_RETENTION_SQL),
+        ("order_etl_run", orders.order_etl_run_from_tables, orders.ORDER_ETL_RUN_SQL),
         ("batch_etl_run", batch.batch_etl_run_from_tables, batch.BATCH_ETL_RUN_SQL),
         ("lean_incremental_run", lean.lean_incremental_run_from_tables, lean.LEAN_INCREMENTAL_RUN_SQL),
         ("rich_full_run", rich.rich_full_run_from_tables, rich.RICH_FULL_RUN_SQL),
@@ -59,7 +63,7 @@ def test_query_equals_duckdb_sql(spark, sf0001, name, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].startswith(("clean_", "dedup_", "enrich_", "sessions_", "hourly_", "product_",
                                                    "user_activity_", "rfm_", "decode_", "page_", "touched", "geo", "device",
-                                                   "conversion", "session_"))]
+                                                   "conversion", "session_", "order_", "traffic_", "concurrent_", "user_retention", "stream_"))]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
