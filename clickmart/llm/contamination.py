@@ -25,12 +25,19 @@ SEPARATORS = "[^\\p{L}\\p{N}\\x01]+"
 UNSPACED = "[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]"
 
 
+OPENERS = ("A|After|All|An|And|Are|As|At|Before|But|By|Calculate|Can|Compute|Did|Do|Does|During|Each|Every|Find|For|From|Given|"
+           "He|Her|His|How|If|In|Is|It|Its|Let|My|No|Of|On|One|Our|She|Since|So|Solve|Some|Suppose|That|The|Their|Then|There|"
+           "These|They|This|Those|To|Two|Was|We|What|When|Where|Which|While|Who|Whose|Why|Will|With|Write|You|Your")
+
+
 def _marked(text: Column) -> Column:
     """Text in which each number, unit after a number, and capitalised word inside a sentence is marked by type."""
     valued = F.regexp_replace(text, f"(?i)([0-9])\\s?({UNITS})\\b", f"$1 {MARK}u$2")
     valued = F.regexp_replace(valued, "(?<![\\w\\x01])[0-9](?:[0-9.,:/]*[0-9])?", f"{MARK}n$0")
     numbered = F.when(text.rlike("[0-9]"), valued).otherwise(text)
-    return F.regexp_replace(numbered, " (?=\\p{Lu}\\p{Ll})(?<=[\\p{Ll}0-9,;] )", f" {MARK}p")
+    inside = F.regexp_replace(numbered, " (?=\\p{Lu}\\p{Ll})(?<=[\\p{Ll}0-9,;] )", f" {MARK}p")
+    # A sentence begins with a capital anyway: there, words that often begin one are no names.
+    return F.regexp_replace(inside, f"(?=\\p{{Lu}}\\p{{Ll}})(?<![^.!?\\n] |\\S)(?!(?:{OPENERS})\\b)", f"{MARK}p")
 
 
 def _template(word: Column) -> Column:
@@ -48,7 +55,7 @@ def question_windows(df: DataFrame, text: str, keep: list[str], width: int, shor
 
     Every ``width`` words give an exact window, and one of their template if it has at least two fixed words: with
     fewer it says too little.  Exact windows of the ``shorter`` widths are added; if ``whole``, only those that are
-    all of their text.  A single word counts only if it is all of its text.
+    all of their text.  One or two words count only if they are all of their text.
     """
     marked = F.lower(_marked(F.coalesce(F.col(text), F.lit(""))))
     spaced = F.when(marked.rlike(UNSPACED), F.regexp_replace(marked, UNSPACED, " $0 ")).otherwise(marked)
@@ -61,7 +68,7 @@ def question_windows(df: DataFrame, text: str, keep: list[str], width: int, shor
     kinds = [(False, width, full & (values <= width - 2), F.xxhash64(*map(_template, window))),
              (True, width, full, F.xxhash64(*map(_plain, window)))]
     for n in shorter:
-        fits = window[n - 1].isNotNull() & ((F.col("size") == n) if whole or n == 1 else F.lit(True))
+        fits = window[n - 1].isNotNull() & ((F.col("size") == n) if whole or n < 3 else F.lit(True))
         kinds.append((True, n, fits, F.xxhash64(*map(_plain, window[:n]))))
     hashes = F.array(*[F.struct(F.lit(exact).alias("exact"), F.lit(n).alias("n"), F.when(fits, value).alias("hash"))
                        for exact, n, fits, value in kinds])
@@ -71,9 +78,15 @@ def question_windows(df: DataFrame, text: str, keep: list[str], width: int, shor
 
 
 def _values(window: str, width: int) -> Column:
-    """The words of a window that stand behind placeholders, in order."""
+    """The words of a window that stand behind placeholders, in order, each with the word after it."""
     words = [F.col(f"{window}.w{k}") for k in range(width)]
-    return F.filter(F.array(*words), lambda w: F.startswith(w, F.lit(MARK)))
+    pairs = [F.struct(word.alias("value"), after.alias("next")) for word, after in zip(words, [*words[1:], F.lit(None).cast("string")])]
+    return F.filter(F.array(*pairs), lambda w: F.startswith(w["value"], F.lit(MARK)))
+
+
+def _clashes(slots: Column) -> Column:
+    """How many of the distinct (``slot``, ``said``) give a slot yet another value."""
+    return F.size(slots) - F.size(F.array_distinct(F.transform(slots, lambda s: s["slot"])))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -84,9 +97,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     Columns: ``doc_id``, ``item_id``, ``n_windows`` of the item, ``n_found`` in the document, ``containment``
     (their ratio, at least ``containment``) and ``n_changed``, the values that differ from the benchmark's.
     An item is searched for by the templates of its windows and by their exact words without case; of the two, the
-    search that finds more of it counts.  A copy may hold any values, but of its pairs of asked and given names at
-    most the share ``max_clashes`` may give a name of the item yet another name.  An item shorter than ``width`` words is one window, and a single word is
-    found only in a document that holds nothing else.  Null and empty texts match nothing.  Rows that share an id count as one document or item; a null id is an id like any other.
+    search that finds more of it counts.  A copy may hold any values, but a number that the item repeats before the
+    same word must be repeated in the copy, and of its pairs of asked and given names at most the share ``max_clashes``
+    may give a name of the item yet another name.  Different values of the item may coincide in the copy.
+    An item shorter than ``width`` words is one window, and one or two words are found only in a document that holds nothing else.  Null and empty texts match nothing.  Rows that share an id count as one document or item; a null id is an id like any other.
     """
     asked = question_windows(benchmark, item_text, [item_id], width, list(range(1, width)), True).select(
         F.col(item_id).alias("item_id"), F.col("pos").alias("item_pos"), "exact", "n", "hash", _values("w", width).alias("asked"))
@@ -98,18 +112,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     told = docs.withColumn("_text", F.xxhash64(text))
     said = question_windows(told, text, [doc_id, "_text"], width, shorter, False).withColumnRenamed(doc_id, "doc_id")
     # Exact windows have no values to compare.
-    pairs = F.when(~F.col("exact"), F.arrays_zip("asked", _values("w", width).alias("said"))).otherwise(F.array())
+    pairs = F.when(~F.col("exact"), F.arrays_zip("asked", F.transform(_values("w", width), lambda w: w["value"]).alias("said"))).otherwise(F.array())
     hits = said.join(asked, ["exact", "n", "hash"]).select(
         "doc_id", "_text", "item_id", "exact", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"), pairs.alias("pairs"))
     # Windows of one copy of a question share their shift; each copy has values of its own.
     copies = hits.groupBy("doc_id", "_text", "item_id", "exact", "shift").agg(
         F.collect_set("item_pos").alias("found"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
-    # Numbers may coincide by chance, names that change from place to place tell of another question.
-    names = F.filter("values", lambda p: F.startswith(p["asked"], F.lit(f"{MARK}p")))
-    clashes = let(names, lambda n: F.size(n) - F.size(F.array_distinct(F.transform(n, lambda p: p["asked"]))))
-    consistent = clashes <= max_clashes * F.size(names)
-    changed = F.size(F.filter("values", lambda p: p["asked"] != p["said"]))
+    # A question may hold one number twice by chance, but hardly before the same word.
+    def slots(kind: str, slot) -> Column:
+        chosen = F.filter("values", lambda p: F.startswith(p["asked"]["value"], F.lit(MARK + kind)))
+        named = F.transform(chosen, lambda p: F.struct(slot(p["asked"]).alias("slot"), p["said"].alias("said")))
+        return F.array_distinct(F.filter(named, lambda s: s["slot"].isNotNull()))
+
+    numbers = let(slots("n", lambda asked: F.concat(asked["value"], F.lit(" "), asked["next"])), _clashes) == 0
+    names = let(slots("p", lambda asked: asked["value"]), lambda found: _clashes(found) <= max_clashes * F.size(found))
+    consistent = numbers & names
+    changed = F.size(F.array_distinct(F.transform(F.filter("values", lambda p: p["asked"]["value"] != p["said"]),
+                                                  lambda p: F.struct(p["asked"]["value"], p["said"]))))
     found = (copies.filter(consistent)
              .select("doc_id", "item_id", "exact", changed.alias("changed"), F.explode("found").alias("pos"))
              .groupBy("doc_id", "item_id", "exact")

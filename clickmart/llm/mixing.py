@@ -10,6 +10,9 @@ spent.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +31,24 @@ def domain_of(source: Column) -> Column:
     return F.when(number <= 13, "web").when(number > 13, "books").otherwise("other")
 
 
+def weight_of(path: list[str], weights: dict[str, float]) -> Column:
+    """The weight given for a branch; 1 for those without one."""
+    key = F.concat_ws("/", *path)
+    return F.coalesce(*[F.when(key == name, F.lit(float(value))) for name, value in weights.items()], F.lit(1.0))
+
+
 def _level_budgets(nodes: DataFrame, parent: list[str], weights: dict[str, float], path: list[str]) -> DataFrame:
     """Split ``budget`` of each parent among its children in proportion to weight, none above ``capacity``.
 
     Children are ranked by the budget per weight at which they are full.  Those that fill up keep their
     capacity, and the others share what is left.
     """
-    key = F.concat_ws("/", *path[1:])
-    weight = F.coalesce(*[F.when(key == name, F.lit(float(value))) for name, value in weights.items()], F.lit(1.0))
+    weight = weight_of(path[1:], weights)
     siblings = Window.partitionBy(*parent).orderBy(F.col("capacity") / F.col("weight"), *path)
     before = siblings.rowsBetween(Window.unboundedPreceding, -1)
     onwards = siblings.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     left = F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))
-    ranked = (nodes.withColumn("weight", weight).filter("weight > 0")
+    ranked = (nodes.withColumn("weight", weight)
               .withColumn("level", left / F.sum("weight").over(onwards))
               .withColumn("full", F.col("capacity") <= F.col("level") * F.col("weight")))
     # The first child that does not fill up sets the level for itself and all after it.
@@ -53,7 +61,9 @@ def _level_budgets(nodes: DataFrame, parent: list[str], weights: dict[str, float
 def leaf_budgets(leaves: DataFrame, levels: list[str], budget: Column, epochs: int,
                  weights: dict[str, float]) -> DataFrame:
     """Tokens to take from each leaf; ``leaves`` holds the ``tokens`` available for each path of ``levels``."""
-    sizes = leaves.select(F.lit("all").alias("_root"), *levels, (F.col("tokens") * epochs).alias("capacity"))
+    # Leaves that nothing may be taken from are no capacity of the branches above them.
+    open_leaves = leaves.filter(reduce(and_, [weight_of(levels[:depth + 1], weights) > 0 for depth in range(len(levels))]))
+    sizes = open_leaves.select(F.lit("all").alias("_root"), *levels, (F.col("tokens") * epochs).alias("capacity"))
     parents = leaves.groupBy(F.lit("all").alias("_root")).agg(budget.alias("budget"))
     for depth in range(len(levels)):
         path = ["_root", *levels[:depth + 1]]

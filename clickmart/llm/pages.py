@@ -35,12 +35,14 @@ LINES = set("p li dt dd h1 h2 h3 h4 h5 h6 td th tr option summary legend label".
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = {"article", "main"}
 ASIDE = set("aside button dialog fieldset footer form head label menu nav search".split())
-ASIDE_NAMES = re.compile(
-    r"(?:\w+[-_])*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|share|"
-    r"sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_]\w+)*|(?:site|page|top)?[-_]?header", re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=)|\bstyle\s*=\s*[\"'][^\"']*display\s*:\s*none", re.I)
+#: Parts of class names and ids, between hyphens, that tell what is no part of the article; and how others begin.
+ASIDE_NAMES = set("ad ads banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer gdpr "
+                  "menu modal nav navbar navigation newsletter notice notices pagination popup related reply replies share "
+                  "sharing sidebar skip social subscribe toolbar widget".split())
+ASIDE_STARTS = ("advert", "promo", "sponsor")
+PAGE_HEADERS = {start + mark + "header" for start in ("", "site", "page", "top") for mark in ("", "-", "_")}
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 
 def _aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -49,8 +51,16 @@ def _aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ARTICLE or name in ("html", "body"):
         return False
-    words = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).split()
-    return any(map(ASIDE_NAMES.fullmatch, words)) or bool(HIDDEN.search(attributes))
+    for key, *values in ATTRIBUTE.findall(attributes.lower()):
+        value = "".join(values)
+        if key == "hidden" or (key == "style" and NOT_SHOWN.search(value)):
+            return True
+        if key in ("class", "id", "role"):
+            for word in value.split():
+                parts = word.replace("_", "-").split("-")
+                if word in PAGE_HEADERS or any(part in ASIDE_NAMES or part.startswith(ASIDE_STARTS) for part in parts):
+                    return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool, str]]:
@@ -58,6 +68,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool, str]]:
     lines, parts, linked, link = [], [], 0, False
     # Open blocks: name, whether it or one around it is no part of the article, whether it lies in an article.
     opened = [("", False, False)]
+    places: dict[str, list[int]] = {}  # where blocks of each name stand in it
 
     def end_line() -> None:
         nonlocal parts, linked
@@ -82,14 +93,17 @@ def page_lines(html: str) -> list[tuple[str, int, bool, str]]:
         elif name in BLOCKS:
             end_line()
             if token[2]:
-                place = next((i for i in range(len(opened) - 1, max(0, len(opened) - 200), -1) if opened[i][0] == name), 0)
-                if place:
+                if places.get(name):
+                    place = places[name][-1]
+                    for closed, *_ in opened[place:]:
+                        places[closed].pop()
                     del opened[place:]
                 continue
             if opened[-1][0] in LINES and (opened[-1][0] == "p" or name in LINES - {"p"}):
-                opened.pop()
+                places[opened.pop()[0]].pop()
             if name != "hr":
                 _, aside, inside = opened[-1]
+                places.setdefault(name, []).append(len(opened))
                 opened.append((name, aside or _aside(name, token[4], inside), inside or name in ARTICLE))
     parts.append(html[at:])
     end_line()

@@ -18,7 +18,9 @@ SYMBOLS = "#*$%&|<>"
 #: A line of prose ends like this, or is a heading of at most HEADING_WORDS words.
 SENTENCE_END = "[.!?:;\\u2026\\u3002\\uFF01\\uFF1F][\"'\\u201D\\u2019\\u00BB)\\]]*$"
 HEADING_WORDS = 12
-#: Phrases of notices that site templates put on every page, in lines of at most NOTICE_WORDS words.
+#: So many short lines in a row without such an end are no headings but a menu.
+MENU_LINES = 4
+#: Phrases of notices that site templates put on every page.  A notice has one for every NOTICE_WORDS words or fewer.
 NOTICE_WORDS = 40
 BOILERPLATE = ("(?i)(all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|"
                "licensed under|released under the|sign up for|subscribe to our|click here)")
@@ -47,6 +49,25 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, counted).otherwise(0)
 
 
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.translate(line, " \t", "")) + 1
+
+
+def _is_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line), F.lit(6)).rlike(SENTENCE_END)
+
+
+def prose_lines(lines: Column) -> Column:
+    """The lines that pass, without menus: MENU_LINES or more short lines in a row that are no sentences."""
+    def kept(marks: Column) -> Column:
+        # Of the seven lines around one, four in a row always include it.
+        return F.filter(lines, lambda line, i: ~F.contains(F.substring(marks, i + 1, 2 * MENU_LINES - 1), F.lit("m" * MENU_LINES))
+                        & line_passes(line))
+
+    short = F.transform(lines, lambda line: F.when((_n_words(line) <= HEADING_WORDS) & ~_is_sentence(line), "m").otherwise("."))
+    return let(F.concat(F.lit("." * (MENU_LINES - 1)), F.array_join(short, "")), kept)
+
+
 def line_passes(line: Column, max_symbols: float = 0.1, max_shouts: float = 0.3, max_bars: float = 0.1) -> Column:
     """Whether a line reads as prose: no symbol noise, shouting, menu bars or site notices, and punctuated."""
     length = F.length(line)
@@ -54,12 +75,13 @@ def line_passes(line: Column, max_symbols: float = 0.1, max_shouts: float = 0.3,
     def share_of(rest: Column, limit: float, whole: Column) -> Column:
         return length - F.length(rest) <= limit * whole
 
-    n_words = length - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    punctuated = F.right(F.rtrim(line), F.lit(6)).rlike(SENTENCE_END) | (n_words <= HEADING_WORDS)
+    n_words = _n_words(line)
+    punctuated = _is_sentence(line) | (n_words <= HEADING_WORDS)
+    notice = F.when(line.rlike(BOILERPLATE), NOTICE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE)) >= n_words).otherwise(False)
     return (punctuated & share_of(F.replace(line, F.lit("!!"), F.lit("")), 2 * max_shouts, n_words)
             & share_of(F.translate(line, "|\u00BB\u203A\u2022", ""), max_bars, n_words)
             & share_of(F.translate(line, SYMBOLS, ""), max_symbols, length)
-            & ~((n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE)))
+            & ~notice)
 
 
 def quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_pct: int = 50,
@@ -84,7 +106,7 @@ def quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": F.col("_counts.repeats").cast("long"),
-        "clean_text": F.concat_ws("\n", F.filter(first_lines, lambda line: line_passes(line))),
+        "clean_text": F.concat_ws("\n", prose_lines(first_lines)),
     }).drop("_counts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     # Repeats are not held against a document twice: the loss is measured on distinct lines.

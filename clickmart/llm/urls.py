@@ -1,11 +1,12 @@
 """URL filtering by rules, and by trust that flows along links between hosts.
 
 A rule decides the pages it fits.  For every other page the host decides:
-trust starts at hosts whose pages the rules allow and follows links forward,
-divided among the links of each host.  Distrust is the chance that a reader who
-starts at a host and follows its links meets a blocked page, so it depends on
-where the host links to and not on how many others link there as well.  Both are
-walks with restarts over the host graph, run as joins and sums.
+rank starts at hosts whose pages the rules allow and follows links forward,
+divided among the links of each host.  Trust is the share of the rank arriving at a
+host that comes from there, so it does not grow with the number of links.
+Distrust is the chance that a reader who starts at a host and follows its links
+meets a blocked page.  All are walks with restarts over the host graph, run as
+joins and sums.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def judge_urls(pages: DataFrame, url: str = "url", html: str = "html", rules: li
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to every page.
 
     The longest rule that fits a page decides it.  Other pages are blocked if the distrust of their host
-    reaches ``threshold`` and exceeds its trust.  A host's seed is the share of its pages that rules allow
+    reaches ``threshold`` and is not less than its trust.  A host's seed is the share of its pages that rules allow
     or block, so a host of which a few sections are blocked is not condemned as a whole.  Pages with a null
     or malformed URL have an empty host and path, fit no rule and are allowed.  Columns that carry one of
     the added names are replaced.
@@ -102,11 +103,16 @@ def judge_urls(pages: DataFrame, url: str = "url", html: str = "html", rules: li
     # A reader meets a blocked page on the host itself or, failing that, behind one of its links.
     reversed_links = links.join(shares, links["src"] == shares["host"]).select(
         F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("share") * (1 - F.col("block"))).alias("share"))
-    scored = [spread(shares.filter(F.col(side) > 0).select("host", F.col(side).alias("score")), edges, damping, rounds)
-              .withColumnRenamed("score", name)
-              for side, name, edges in (("allow", "trust", links), ("block", "distrust", reversed_links))]
-    hosts = reduce(lambda a, b: a.join(b, "host", "full"), scored).fillna(0.0, ["trust", "distrust"])
-    suspect = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
+    scored = [spread(shares.filter(seed > 0).select("host", seed.alias("score")), edges, damping, rounds).withColumnRenamed("score", name)
+              for seed, name, edges in ((F.col("allow"), "trusted", links), (F.lit(1.0), "any", links),
+                                        (F.col("block"), "distrust", reversed_links))]
+    # Hosts that are only linked to have no pages, and so no seeds.
+    known = reduce(lambda a, b: a.join(b, "host", "full"), [shares.withColumn("seed", F.lit(1.0)), *scored]).fillna(0.0)
+    arrived = F.try_divide(F.col("trusted") - F.col("allow"), F.col("any") - F.col("seed"))
+    trust = F.greatest(F.col("allow"), damping * F.coalesce(arrived, F.lit(0.0)))
+    hosts = known.select("host", trust.alias("trust"), "distrust")
+    # Equal shares may differ in their last digits.
+    suspect = (F.col("distrust") >= threshold) & (F.col("distrust") >= F.col("trust") - 1e-9)
     judged = ruled.join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(suspect, "block").otherwise("allow")))
 

@@ -231,3 +231,63 @@ def test_archives_round_trip_and_audit(spark, tmp_root):
     found = {(r["archive"], r["damage"]) for r in archives.audit_replica(records, replica).collect()}
     assert found == {("pages-0", "altered"), ("pages-2", "missing")}
     assert archives.audit_replica(records, records).count() == 0
+
+
+def test_layout_classes_open_blocks_and_long_names_cost_no_article():
+    body = prose(2, 40)
+    article = f"<article><p>{body}</p></article>"
+    assert pages.main_text(f"<div class='overflow-hidden' data-note='a hidden gem'>{article}</div>") == body
+    assert pages.main_text(f"<div hidden><p>{prose(3, 30)}</div><div style='display: none'><p>No</div>{article}") == body
+    assert pages.main_text("<nav>" + "<div>" * 3_000 + f"Menu</nav>{article}") == body
+    assert pages.main_text(f"<div class='{'a_' * 5_000}'>{article}</div>") == body
+    assert pages.main_text(f"<div class='left side-bar ad_box'>{prose(4, 30)}</div><div class='Site-Header'>Top</div>{article}") == body
+
+
+def test_long_notices_and_menus_of_short_lines_are_no_prose(spark):
+    notice = ("We use cookies and similar tools to run this site, to see how it is used and to show you content that fits. By going on "
+              "you agree to this. You can change cookie settings at any time, and you will find more on how we treat your data, for how "
+              "long we keep it and with whom we share it in our privacy policy, which also names your rights.")
+    menu = "\n".join(f"{a} {b}" for a in ("About", "Our", "All", "New") for b in ("us", "shops", "jobs", "offers", "news", "brands", "terms", "help"))
+    story = "\n".join(f"Part {i}\nThe {i}th day\n{prose(i, 15)}" for i in range(6))
+    recipe = f"{prose(1, 50)} Bake each cookie until it is brown. {prose(2, 50)}"
+    rows = list(enumerate([notice, menu, story, recipe]))
+    found = distinct_rows(quality.quality_rules(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert {i: r["kept"] for i, r in found.items()} == {0: False, 1: False, 2: True, 3: True}
+    assert not any(r["base_failed"] for r in found.values())
+
+
+def test_symbols_and_repeated_lines_equal_a_plain_count(docs, spark):
+    texts = ["a # b\n \na # b\n|x|\na # b", "$%&<>*\n\n$%&<>*", "one\n one\none"]
+    extra = spark.createDataFrame(list(enumerate(texts, 500)), "doc_id int, text string")
+    found = distinct_rows(quality.quality_rules(docs.select("doc_id", "text").unionByName(extra)))
+    for row in [*docs.collect(), *extra.collect()]:
+        lines = [line for line in (row["text"] or "").split("\n") if re.search(WORD_PATTERN, line)]
+        symbols = sum(c in "#*$%&|<>" for c in row["text"] or "")
+        assert (found[row["doc_id"]]["n_symbols"], found[row["doc_id"]]["n_dup_lines"]) == (symbols, len(lines) - len(set(lines)))
+
+
+def test_trust_does_not_depend_on_the_number_of_linking_hosts(spark):
+    bad, rows = '<a href="http://bad.net/">', [("http://bad.net/es/", "")]
+    for name, linking in (("one", 1), ("many", 60)):
+        rows += [(f"http://{name}.org/", bad), (f"http://mixed-{name}.org/", bad + '<a href="http://fine.org/">' * 2)]
+        rows += [(f"http://{name}{i}.com/", f'<a href="http://{name}.org/"><a href="http://mixed-{name}.org/">') for i in range(linking)]
+    found = {r["host"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert [found[f"{name}.org"]["verdict"] for name in ("one", "many", "mixed-one", "mixed-many")] == ["block", "block", "allow", "allow"]
+    assert abs(found["one.org"]["trust"] - found["many.org"]["trust"]) < 1e-9
+
+
+def test_branches_of_no_weight_hold_no_budget(spark):
+    rows = [(i, "w " * 10, top, leaf) for i, (top, leaf) in enumerate([("a", "x")] * 5 + [("a", "y")] * 50 + [("b", "z")] * 50)]
+    given = spark.createDataFrame(rows, "doc_id int, text string, top string, leaf string")
+    found = mixing.mix(given, {"top": given["top"], "leaf": given["leaf"]}, {"a/y": 0.0}, share=0.5, epochs=1).toPandas()
+    assert found.groupby("leaf")["taken"].sum().to_dict() == {"x": 50, "z": 475}
+
+
+def test_values_of_a_question_asked_again(spark):
+    asked = ["Tom has 3 apples. Tom buys 4 more apples at the market. How many apples does Tom have now?",
+             "A tank holds 40 litres of water and a pump moves 40 litres of water an hour into the tank.", "Thank you"]
+    texts = ["Mia has 5 apples. Mia buys 9 more apples at the market. How many apples does Mia have now?",
+             asked[1].replace("40", "75"), asked[1].replace("40", "10", 1).replace("40", "75"), f"{prose(1, 9)} Thank you {prose(2, 9)}", "thank you!"]
+    found = contamination.find_benchmark_items(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                                               spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (1, 1), (4, 2)]
