@@ -12,7 +12,9 @@ anchors, so no match is lost.
    token by token (multikey quicksort on 8-byte tokens) and marks every window
    that a smaller document holds too.  Splitters part whole leading tokens, so
    equal windows never lie on two sides of a bucket boundary.
-3. The marked windows of a document are merged and cut out.
+3. Around a passage that very many documents hold, the text differs from document to document, so its anchors
+   would fill one bucket.  Their windows are dealt out by a hash of all their bytes instead.
+4. The marked windows of a document are merged and cut out.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import small_batches
+from clickmart.llm.common import small_batches, stored
 from clickmart.sources.tables import read_table
 
 LENGTH, GRAM = 50, 16
 WINDOW = LENGTH - GRAM + 1
+#: An anchor found in more documents than this is common.
+COMMON = 50_000
 #: Text bytes whose anchors make up one bucket.
 BUCKET_BYTES = 16 << 20
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -86,7 +90,7 @@ def _pack(*arrays: np.ndarray) -> list[bytes]:
 
 
 def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
-    """``key`` of a document and the ``marks`` (hashes) of its anchors that another document has as well.
+    """``key`` of a document, the ``marks`` (hashes) of its anchors that another document has as well, and the ``common`` ones of them.
 
     A batch of documents reports each anchor once, however many of them hold it, so a passage found everywhere
     stays a small group.
@@ -132,9 +136,63 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
                          "mark": np.concatenate([*out_marks, np.empty(0, np.uint32)]).view(np.int32)})
 
     sent = pa.schema([("bucket", pa.int32()), ("marks", pa.binary()), ("keys", pa.binary()), ("known", pa.bool_())])
-    found = (rows.select("key", "text").mapInArrow(report, "bucket int, marks binary, keys binary, known boolean")
-             .groupBy("bucket").applyInArrow(answer, "key int, mark int"))
-    return found.groupBy("key").agg(F.collect_list("mark").alias("marks"))
+    found = stored(rows.select("key", "text").mapInArrow(report, "bucket int, marks binary, keys binary, known boolean")
+                   .groupBy("bucket").applyInArrow(answer, "key int, mark int"), "shared_anchors")
+    common = found.groupBy("mark").count().filter(F.col("count") > COMMON).select("mark", F.lit(True).alias("common"))
+    return found.join(common, "mark", "left").groupBy("key").agg(
+        F.collect_list("mark").alias("marks"), F.collect_list(F.when(F.col("common"), F.col("mark"))).alias("common"))
+
+
+def runs_at(lists: list[pa.Array], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, anchor and document of each run, and for each of ``lists`` whether it holds the run's mark.
+
+    A list has the marks of every document.
+    """
+    first, count, anchor, hashes = (x.astype(np.int64) if i < 3 else x for i, x in enumerate(anchors(data, offsets)))
+    doc = np.searchsorted(offsets, first, "right") - 1
+    mark = doc << 32 | (hashes & _LOW).astype(np.int64)
+    held = []
+    for marks in lists:
+        owner = np.repeat(np.arange(len(marks)), np.diff(marks.offsets.to_numpy()))
+        held.append(np.isin(mark, owner << 32 | marks.flatten().to_numpy().view(np.uint32).astype(np.int64)))
+    return first, count, anchor, doc, *held
+
+
+def common_windows(marked: DataFrame) -> DataFrame:
+    """``key``, ``tag`` and ``span`` of the windows at common anchors that a document with a smaller id has too."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            data, offsets = _bytes_of(batch["text"])
+            first, count, _, doc, common = runs_at([batch["common"]], data, offsets)
+            first, count, doc = first[common], count[common], doc[common]
+            if not len(first):
+                continue
+            doc = np.repeat(doc, count)
+            start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(doc))
+            tokens, left, right = _tokens(data, "<"), np.full(len(start), _A), np.full(len(start), _B)
+            for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+                token = tokens[start + depth].astype(np.uint64)
+                left, right = (left ^ token) * _B, (right ^ token ^ (token >> np.uint64(31))) * _C
+                left, right = left ^ (left >> np.uint64(29)), right ^ (right >> np.uint64(32))
+            ids = batch["doc"].to_numpy()[doc]
+            order = np.lexsort((ids, right, left))
+            left, right, ids, doc, start = left[order], right[order], ids[order], doc[order], start[order]
+            new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
+            # Only the first document of a batch has to be compared with other batches.
+            later = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            spans = (start - offsets[doc]) * LENGTH + 1
+            yield pa.RecordBatch.from_pydict({
+                "left": left.view(np.int64), "right": right.view(np.int64), "doc": ids, "later": later,
+                "key": batch["key"].to_numpy()[doc], "tag": batch["tag"].to_numpy()[doc], "span": spans})
+
+    windows = stored(marked.filter(F.size("common") > 0).mapInArrow(
+        hashed, "left long, right long, doc long, later boolean, key int, tag int, span long"), "common_windows")
+    asked = windows.filter(~F.col("later"))
+    least = asked.groupBy("left", "right").agg(F.min("doc").alias("least"))
+    found = asked.join(least, ["left", "right"]).filter(F.col("doc") > F.col("least"))
+    return found.select("key", "tag", "span").unionByName(windows.filter("later").select("key", "tag", "span"))
 
 
 def first_holders(contexts: list[bytes], docs: np.ndarray) -> np.ndarray:
@@ -200,12 +258,8 @@ def repeated_windows(marked: DataFrame, splitters: np.ndarray) -> DataFrame:
             if not batch.num_rows:
                 continue
             data, offsets = _bytes_of(batch["text"])
-            first, count, anchor, hashes = (x.astype(np.int64) if i < 3 else x for i, x in enumerate(anchors(data, offsets)))
-            doc = np.searchsorted(offsets, first, "right") - 1
-            lists = batch["marks"]
-            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            marks = np.unique(owner << 32 | lists.flatten().to_numpy().view(np.uint32).astype(np.int64))
-            shared = np.isin(doc << 32 | (hashes & _LOW).astype(np.int64), marks)
+            first, count, anchor, doc, shared, common = runs_at([batch["marks"], batch["common"]], data, offsets)
+            shared &= ~common
             first, count, anchor, doc = first[shared], count[shared], anchor[shared], doc[shared]
             text = data.tobytes()
             contexts = [text[a:b] for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
@@ -255,7 +309,7 @@ def repeated_windows(marked: DataFrame, splitters: np.ndarray) -> DataFrame:
         "keys", "tags", "starts", "docs", "counts", "places", "text")]])
     windows = marked.mapInArrow(cut, "bucket int, keys binary, tags binary, starts binary, docs binary, counts binary, "
                                      "places binary, text binary")
-    spans = windows.groupBy("bucket").applyInArrow(sort, "key int, tag int, span long")
+    spans = windows.groupBy("bucket").applyInArrow(sort, "key int, tag int, span long").unionByName(common_windows(marked))
     return spans.groupBy("key").agg(F.collect_list(F.struct("tag", "span")).alias("spans"))
 
 

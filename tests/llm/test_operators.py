@@ -105,7 +105,7 @@ def test_trie_walk_splits_large_groups(spark, monkeypatch):
     assert {roots.get(p, p) for p in near} == {min(near)} and not {1, 0x0F0F0F0F0F0F0F0F} & set(roots)
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def check_passages(docs):
     found = distinct_rows(passages.cut_repeats(docs))
     seen: set = set()
     for i, text in sorted({r["doc_id"]: r["text"] for r in docs.collect()}.items()):
@@ -119,6 +119,18 @@ def test_repeated_passages_equal_brute_force(docs):
         seen.update(windows)
 
 
+def test_repeated_passages_equal_brute_force(docs):
+    check_passages(docs)
+
+
+def test_a_passage_in_every_document_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON", 3)
+    shared, rare = prose(50, 12), prose(51, 12)
+    texts = [f"{prose(i, 9)} {shared} {prose(i + 60, 9)} {rare if i % 20 == 0 else ''}" for i in range(60)]
+    rows = [*enumerate(texts), (70, f"{shared} {shared}"), (71, None), (72, "short")]
+    check_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "stonerivclud", "bb": "xyzwqjkvhgfp"}
     rng = random.Random(3)
