@@ -31,13 +31,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document holds; documents of which nothing is left go."""
+    """Cut out passages that an earlier document holds; documents of which nothing is left go.
+
+    Documents of which nothing was cut stay as they are, with an empty text in place of a null one.
+    """
     kept = passages.cut_repeats(docs)
     # A cut may part the bytes of one character: what is left of it is dropped.
     whole = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") == 0, whole).otherwise(F.translate(F.make_valid_utf8(whole), "\uFFFD", ""))
-    return (kept.withColumn("text", text).filter((F.col("n_removed") == 0) | F.col("text").rlike("\\S"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    left = kept.withColumn("text", text).filter((F.col("n_removed") == 0) | F.col("text").rlike("\\S"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture of sources, with how often each document is read."""
+    """Draw the mixture of sources, with how often each document is read; null texts and those without words are never drawn."""
     return mixing.mixture_of(docs)
 
 
