@@ -8,12 +8,19 @@ followed down, so little more than the damaged records is compared.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import frozen, stored
+from clickmart.llm.common import frozen, small_batches, stored
 
 END = "\r\n\r\n"
+VERSION = "WARC/1.0\r\n"
+LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r?$", re.I | re.M)
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 #: Bits by which offset ranges widen from level to level; the widest range holds a whole archive.
 RANGE_BITS = (20, 42)
 #: Archives are hashed together in so many shelves below the root.
@@ -21,16 +28,17 @@ SHELVES = 4096
 
 
 def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
-                 per_archive: int = 1000) -> DataFrame:
+                 per_archive: int = 1000, date: str = UNKNOWN_DATE) -> DataFrame:
     """One WARC resource record per page: ``page_id``, ``archive``, ``offset`` in it, and the ``record`` bytes.
 
     Pages are filed by id, ``per_archive`` ids to an archive, so archives have a bounded size.  A null URL or
-    page gives an empty field or body, and pages without an id go to the archive ``pages-none``.
+    page gives an empty field or body, and pages without an id go to the archive ``pages-none``.  ``date`` is the
+    time of capture that every record states.
     """
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     head = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), "[\r\n]", " "),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), "[\r\n]", " "),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(END))
     archive = F.concat(F.lit("pages-"), F.coalesce(F.floor(F.col(page_id) / per_archive).cast("string"), F.lit("none")))
     records = pages.select(F.col(page_id).alias("page_id"), archive.alias("archive"),
@@ -41,23 +49,49 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
 
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write records as WARC files under ``path``, in order of archive and offset."""
+    """Write records as one WARC file per archive, in a folder ``archive=<name>`` under ``path``, in order of offset."""
     whole = F.col("record").cast("string")
-    (records.repartitionByRange("archive").sortWithinPartitions("archive", "offset")
-     .select(F.substring(whole, F.lit(1), F.length(whole) - len(END)).alias("value"))
-     .write.option("lineSep", END).text(path))
+    (records.repartition("archive").sortWithinPartitions("archive", "offset")
+     .select("archive", F.substring(whole, F.lit(1), F.length(whole) - len(END)).alias("value"))
+     .write.option("lineSep", END).partitionBy("archive").text(path))
+
+
+def split_records(content: bytes) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Offset, header lines, body and all bytes of each record of a WARC file, as its Content-Length tells.
+
+    Where a length is missing or does not lead to the end of a record, the record ends before the next version line.
+    """
+    end, version, at = END.encode(), VERSION.encode(), 0
+    while at < len(content):
+        body = content.find(end, at) + len(end)
+        length = LENGTH.search(content, at, body) if body >= len(end) else None
+        after = body + int(length[1]) + len(end) if length else -1
+        if not length or content[after - len(end):after] != end:
+            following = content.find(end + version, at)
+            after = following + len(end) if following >= 0 else len(content)
+            body = min(body, after) if body >= len(end) else after
+        head = content[at:body].removeprefix(version).removesuffix(end)
+        yield at, head, content[body:after].removesuffix(end), content[at:after]
+        at = after
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the WARC files under ``path``: their ``head`` (without the version line) and ``body``.
+    """Records of the archives written to ``path``: ``archive``, ``offset``, ``head`` (without the version line), ``body`` and ``record``.
 
-    Spark splits the files at the records' version lines, so archives of any size are read in parallel.
+    A file is read by one task; an archive has a bounded number of pages.  Two stored replicas can be audited as read.
     """
-    parts = spark.read.option("lineSep", "WARC/1.0\r\n").text(path).filter("value != ''")
-    size = F.length("value")
-    body = F.locate(END, F.col("value")) + len(END)
-    return parts.select(F.substring("value", F.lit(1), body - len(END) - 1).alias("head"),
-                        F.substring("value", body, size - body - len(END) + 1).alias("body"))
+    small_batches(spark)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
+                rows = [(archive, at, head.decode(errors="replace"), body, record) for at, head, body, record in split_records(content.as_py())]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+
+    names, kinds = ["archive", "offset", "head", "body", "record"], [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
+    files = spark.read.format("binaryFile").load(path).select(F.col("archive").cast("string").alias("archive"), "content")
+    return files.mapInArrow(read, "archive string, offset long, head string, body binary, record binary")
 
 
 def _hashed(children: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

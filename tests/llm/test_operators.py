@@ -235,7 +235,7 @@ def test_archives_round_trip_and_audit(spark, tmp_root):
                                   "page_id int, url string, html string")
     records = archives.page_records(given, per_archive=10)
     archives.write_archive(records, f"{tmp_root}/warc")
-    read = [r["body"] for r in archives.read_archive(spark, f"{tmp_root}/warc").collect()]
+    read = [r["body"].decode() for r in archives.read_archive(spark, f"{tmp_root}/warc").collect()]
     assert sorted(read) == sorted(r["html"] or "" for r in given.collect())
     # Damage made up for the test: one record changed, one lost.
     replica = records.filter("page_id IS NULL OR page_id != 25").selectExpr(
@@ -245,6 +245,23 @@ def test_archives_round_trip_and_audit(spark, tmp_root):
     assert archives.audit_replica(records, records).count() == 0
 
 
+def test_stored_archives_are_audited_and_quoted_headers_stay_text(spark, tmp_root):
+    quote = "See:\r\n\r\nWARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    given = spark.createDataFrame([(i, "http://h/\u00e9", f"{i} {quote} \u00e9") for i in range(30)], "page_id int, url string, html string")
+    records = archives.page_records(given, per_archive=10, date="2024-05-01T00:00:00Z")
+    archives.write_archive(records, f"{tmp_root}/one")
+    # Damage made up for the test: a length that leads nowhere.
+    spoiled = records.selectExpr("page_id", "archive", "offset", "IF(page_id = 12, CAST(replace(CAST(record AS STRING), "
+                                 "'Content-Length: ', 'Content-Length: 9') AS BINARY), record) AS record")
+    archives.write_archive(spoiled, f"{tmp_root}/two")
+    one, two = (archives.read_archive(spark, f"{tmp_root}/{name}") for name in ("one", "two"))
+    assert {(r["archive"], r["offset"], bytes(r["record"])) for r in one.collect()} == {
+        (r["archive"], r["offset"], bytes(r["record"])) for r in records.collect()}
+    assert all("WARC-Date: 2024-05-01T00:00:00Z" in r["head"] for r in one.collect())
+    assert archives.audit_replica(records, one).count() == 0
+    assert {r["archive"] for r in archives.audit_replica(one, two).collect()} == {"pages-1"}
+
+
 def test_layout_classes_open_blocks_and_long_names_cost_no_article():
     body = prose(2, 40)
     article = f"<article><p>{body}</p></article>"
