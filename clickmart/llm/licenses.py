@@ -4,7 +4,8 @@ Overlapping windows of a document are sketched with MinHash, and each value of t
 sketch is a band of its own: a window that shares 40% of its shingles with a
 template meets it in at least one of ``BANDS`` bands with a probability of
 1 - 0.6 ** BANDS, over 0.99999.  Templates retrieved that way are then verified by
-the exact share of their shingles that the document holds.
+the exact share of their shingles that the document holds.  Notices of related
+licences differ in a few words, so of those that fit the same place the best counts.
 """
 
 from __future__ import annotations
@@ -30,12 +31,31 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("LGPL-2.1", "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
+#: A licence whose notice begins with the whole notice of another one.
+CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
 WIDTH, BANDS = 5, 24
 #: Words of text that are sketched together.
 PART = 1 << 16
@@ -110,6 +130,17 @@ def verify(own: np.ndarray, found: np.ndarray) -> tuple[float, int]:
     return share, -start
 
 
+def best_matches(matches: list[tuple[str, int, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """The matches in one text, without those that another licence fits better at the same place or that a longer notice contains.
+
+    A match is a licence, template, first word, length in words and containment; the length is left out of the result.
+    """
+    contained = {CONTAINS.get(name) for name, *_ in matches}
+    return [(name, template, start, share) for name, template, start, length, share in matches if name not in contained
+            and not any(other != name and better > share and begin < start + length and start < begin + size
+                        for other, _, begin, size, better in matches)]
+
+
 def find_templates(known: Templates, texts: list[bytes], containment: float) -> list[tuple[int, str, int, int, float]]:
     """Number of the text, licence, template, first word and containment of each template found."""
     found = [shingles(text) for text in texts]
@@ -121,12 +152,13 @@ def find_templates(known: Templates, texts: list[bytes], containment: float) ->
             # The window may begin in one text and meet the template in the next.
             first, last = np.searchsorted(ends, [i + place, min(i + place + overlap // 2, len(joined) - 1)], "right")
             near.update((row, template) for row in range(first, min(last, len(texts) - 1) + 1))
-    result = []
+    result: dict[int, list] = {}
     for row, template in sorted(near):
         share, start = verify(known.shingles[template], found[row])
         if share >= containment:
-            result.append((row, known.names[template], template, start, share))
-    return result
+            length = len(known.shingles[template]) + WIDTH - 1
+            result.setdefault(row, []).append((known.names[template], template, start, length, share))
+    return [(row, *match) for row, matches in result.items() for match in best_matches(matches)]
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -135,7 +167,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Columns: ``doc_id``, ``license``, ``template`` (its number in the list), ``first_word`` (where the best match
     begins) and ``containment`` (share of the template's shingles, at least ``containment``).  A null text and
-    one of under ``WIDTH`` words match nothing.  Repeated rows give repeated matches.
+    one of under ``WIDTH`` words match nothing.  Where licences fit the same words, the one that fits best counts.  Repeated rows give repeated matches.
     """
     small_batches(docs.sparkSession, "2m")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))

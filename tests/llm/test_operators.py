@@ -180,6 +180,19 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["template"]) for r in found.collect()} == {(i, i) for i, _ in rows}
 
 
+def test_near_twins_among_licences_are_told_apart(spark):
+    free = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: {}"
+    clause = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+              "from this software without specific prior written permission.")
+    notices = {"GPL-2.0": free.format(";", "", ";", "2"), "GPL-3.0": free.format(":", "", ",", "3"), "AGPL-3.0": free.format(":", "Affero ", ",", "3"),
+               "LGPL-2.1": free.format(";", "Lesser ", ";", "2.1"), "LGPL-3.0": free.format(":", "Lesser ", ",", "3"),
+               "BSD-2-Clause": bsd.format(prose(1, 20)), "BSD-3-Clause": bsd.format(prose(1, 20) + clause)}
+    rows = [(name, f"{prose(3, 50)} {text} {prose(4, 50)}") for name, text in notices.items()]
+    found = licenses.scan_licenses(spark.createDataFrame([*rows, ("none", "")], "doc_id string, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(name, name) for name in notices}
+
+
 def test_mixture_spends_the_budget_by_weight(spark):
     rows = [(i, " ".join(["w"] * 10), "x" if i < 10 else "y") for i in range(110)]
     given = spark.createDataFrame([*rows, (None, None, None)], "doc_id int, text string, source string")
