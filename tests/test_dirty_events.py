@@ -38,8 +38,8 @@ ROWS = [
 ]
 
 
-@pytest.fixture()
-def bronze(spark):
+def made_up_events(spark):
+    """The rows above as bronze events."""
     rows = []
     for eid, user, session, ts, action, product, price, device, dur in ROWS:
         rows.append((eid, session, user, f"name_{user}", ts, "user_event", action, product,
@@ -48,6 +48,11 @@ def bronze(spark):
     return spark.createDataFrame(rows, BRONZE_EVENT)
 
 
+@pytest.fixture()
+def bronze(spark):
+    return made_up_events(spark)
+
+
 def test_rows_left_per_profile(bronze):
     assert silver_batch(bronze).count() == 9
     assert silver_lean(bronze).count() == 8

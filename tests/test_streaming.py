@@ -125,6 +125,49 @@ def test_exact_kpi_windows_across_runs(spark, tmp_root):
     assert run() == {"10:00": (3, 2, 2, 1, 50.0), "10:06": (1, 1, 1, 0, 0.0), "10:08": (1, 1, 1, 0, 0.0)}
 
 
+def test_activity_windows_count_users_once(spark, tmp_root):
+    folder, out, ck = (os.path.join(tmp_root, p) for p in ("in", "out", "ck"))
+    _user_events(spark, folder, "run1", [("2024-12-14T10:00:05", "a", "page_view"), ("2024-12-14T10:00:20", "a", "page_view"),
+                                         ("2024-12-14T10:00:59", "b", "page_view"), ("2024-12-14T10:00:30", "b", "purchase"),
+                                         ("2024-12-14T10:01:00", "a", "page_view"), ("2024-12-14T10:20:00", "c", "click")])
+    windows.to_parquet(windows.activity_window(landed_messages_stream(spark, folder + "/*")), out, ck,
+                       available_now=True).awaitTermination()
+    got = {(r["window_start"].strftime("%H:%M"), r["action"]): (r["event_count"], r["unique_users"], r["unique_sessions"],
+                                                               r["purchases"]) for r in spark.read.parquet(out).collect()}
+    assert got == {("10:00", "page_view"): (3, 2, 2, 0), ("10:00", "purchase"): (1, 1, 1, 1),
+                   ("10:01", "page_view"): (1, 1, 1, 0)}
+
+
+def test_both_sinks_see_every_window(spark, tmp_root):
+    folder, out, ck, view = (os.path.join(tmp_root, p) for p in ("in", "out", "ck", "view"))
+    _metric(spark, folder, "run1", [("2024-12-14T10:00:01", "a"), ("2024-12-14T10:00:29", "b"), ("2024-12-14T10:05:00", "c")])
+    files, live = windows.fanout(lambda: windows.type_window(landed_messages_stream(spark, folder + "/*")), out, ck, view,
+                                 available_now=True)
+    files.awaitTermination()
+    live.awaitTermination()
+    stored = [(r["window_start"].strftime("%H:%M:%S"), r["total_events"], r["total_value"])
+              for r in spark.read.parquet(out).collect()]
+    assert stored == [("10:00:00", 2, 2.0)]
+    # The live view also shows the window that is still open.
+    assert sum(max(p.sink.numOutputRows, 0) for p in live.recentProgress) == 2
+
+
+def test_streamed_orders_are_stored_once(spark, tmp_root):
+    folder, out, ck = (os.path.join(tmp_root, p) for p in ("in", "out", "ck"))
+
+    def run(name, *values):
+        # Made-up order messages.
+        data = [("shop.orders", 0, i, "U", v, BROKER_TIME) for i, v in enumerate(values)]
+        spark.createDataFrame(data, MESSAGE).coalesce(1).write.parquet(os.path.join(folder, name))
+        ingest.orders_to_bronze(landed_messages_stream(spark, folder + "/*"), out, ck, available_now=True).awaitTermination()
+        return sorted(((r["order_id"], r["net_amount"], r["year"], r["month"]) for r in spark.read.parquet(out).collect()), key=str)
+
+    first = json.dumps({"order_id": "O1", "order_timestamp": "2024-03-31T23:00:00", "total_amount": 200.0,
+                        "discount_applied": 0.25, "shipping_cost": 10.0, "items": []})
+    assert run("run1", first, '{"order_id": "O') == [("O1", 160.0, 2024, 3), (None, None, None, None)]
+    assert run("run2", first.replace("O1", "O2")) == [("O1", 160.0, 2024, 3), ("O2", 160.0, 2024, 3), (None, None, None, None)]
+
+
 def test_decoder_adds_hour_and_keeps_broken_messages(spark):
     from clickmart.operators.decode import decode_events, decode_orders
     # Made-up messages: a good event, a price sent as text, a truncated payload and a NULL value.
