@@ -32,20 +32,22 @@ def state_paths(root: str) -> tuple[str, str]:
     return table_at(root, "state_mark"), table_at(root, "state_arrival")
 
 
-def run_lean(spark: SparkSession, bronze_path: str, root: str, fmt: str = "parquet") -> DataFrame:
+def run_lean(spark: SparkSession, bronze_path: str, root: str, fmt: str = "parquet", rebuild: bool = False) -> DataFrame:
+    """Bring silver and marts up to date with bronze; ``rebuild`` builds them from all of bronze, like a first run."""
     check_format(fmt)
     mark_path, arrival_path = state_paths(root)
     bronze = scan_by_format(spark, fmt, bronze_path, with_arrival=True)
     if bronze.isEmpty():
         stored_mark = read_mark(spark, mark_path)
         return counts(spark, root, LEAN_TABLES, stored_mark)
-    since = read_arrival(spark, arrival_path)
+    since = None if rebuild else read_arrival(spark, arrival_path)
     new = bronze if since is None else bronze.filter(F.col("ingestion_timestamp") > F.lit(since))
     if since is not None and new.isEmpty():
         return counts(spark, root, LEAN_TABLES, read_mark(spark, mark_path))
     arrived_until = bronze.agg(F.max("ingestion_timestamp")).first()[0]
     silver_path = table_at(root, "silver_events")
-    refresh_silver_dates(bronze, new, silver_lean, silver_path, first_run=read_stored(spark, root, "silver_events") is None)
+    refresh_silver_dates(bronze, new, silver_lean, silver_path,
+                         first_run=rebuild or read_stored(spark, root, "silver_events") is None)
     silver = spark.read.parquet(silver_path)
     sessions = store(sessions_lean(silver), root, "silver_sessions", ["year", "month"])
     store(hourly_lean(silver), root, "gold_hourly", ["event_year", "event_month"])
