@@ -15,8 +15,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.times import event_time_column, time_sql
@@ -118,15 +119,33 @@ def high_water_mark_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Touched dates ---------------------------------------------------------------
 
+def _linked_dates(events: DataFrame) -> dict[dt.date, set[dt.date]]:
+    """For each date, the dates it is linked to by the events of some (user, session).
+
+    Sessions link each of their dates to the next one only.  The events are reduced to one row per calendar date
+    before anything reaches the Spark driver.
+    """
+    days = events.filter("user_id IS NOT NULL AND session_id IS NOT NULL AND d IS NOT NULL").select(
+        "user_id", "session_id", "d").distinct()
+    following = F.lead("d").over(Window.partitionBy("user_id", "session_id").orderBy("d"))
+    pairs = days.select("d", following.alias("next")).filter("next IS NOT NULL").distinct()
+    linked = defaultdict(set)
+    for day, later in pairs.groupBy("d").agg(F.collect_list("next")).collect():
+        linked[day].update(later)
+        for other in later:
+            linked[other].add(day)
+    return linked
+
+
 def touched_dates_of(bronze: DataFrame, new_rows: DataFrame, whole_sessions: bool = True) -> list[dt.date]:
     """Event dates to rebuild when ``new_rows`` join ``bronze`` (which holds them too).
 
     The smallest set holding the date of every new row, the dates of rows
     sharing an event id with a new row, and, repeatedly, the dates of rows
-    sharing a (user, session) with a row dated in the set.  Only the set of
-    calendar dates (bounded by the calendar) reaches the Spark driver
-    between iterations; the rows themselves stay distributed.  Without ``whole_sessions`` the last rule is left
-    out: events do not change with the other events of their session.
+    sharing a (user, session) with a row dated in the set.  Sessions past midnight can chain the whole calendar
+    together, so the events are read once for the links between dates, and the chains are followed on these
+    alone.  Without ``whole_sessions`` the last rule is left out: events do not change with the other events of
+    their session.
     """
     def dated(df: DataFrame) -> DataFrame:
         return df.select("event_id", "user_id", "session_id", F.to_date(event_time_column(df)).alias("d"))
@@ -135,20 +154,12 @@ def touched_dates_of(bronze: DataFrame, new_rows: DataFrame, whole_sessions: boo
     new_ids = new.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
     seed = new.select("d").union(ev.join(new_ids, "event_id", "left_semi").select("d"))
     dates = {r["d"] for r in seed.filter(F.col("d").isNotNull()).distinct().collect()}
-    if not whole_sessions:
-        return sorted(dates)
-    links = (ev.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col("d").isNotNull())
-             .select("user_id", "session_id", "d").distinct()).persist()
-    try:
-        while dates:
-            inside = links.filter(F.col("d").isin(sorted(dates))).select("user_id", "session_id").distinct()
-            reached = links.join(inside, ["user_id", "session_id"], "left_semi").select("d").distinct()
-            grown = dates | {r["d"] for r in reached.collect()}
-            if grown == dates:
-                break
-            dates = grown
-    finally:
-        links.unpersist()
+    if whole_sessions and dates:
+        linked, reached = _linked_dates(ev), list(dates)
+        while reached:
+            found = linked.get(reached.pop(), set()) - dates
+            dates |= found
+            reached.extend(found)
     return sorted(dates)
 
 

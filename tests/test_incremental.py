@@ -56,6 +56,23 @@ def test_touched_dates_follow_copies_and_sessions(spark):
     assert dates == [dt.date(2024, 1, 10), dt.date(2024, 1, 11), dt.date(2024, 1, 25)]
 
 
+def test_touched_dates_follow_long_chains_in_few_jobs(spark):
+    """Sixty made-up sessions, each past midnight, chain sixty-one dates; the number of Spark jobs must not grow with them."""
+    old, new, first = dt.datetime(2024, 1, 1), dt.datetime(2024, 5, 1), dt.date(2024, 1, 10)
+    days = [first + dt.timedelta(days=i) for i in range(61)]
+    rows = [(f"U{i}", "S", f"{day}T{time}", old) for i in range(60)
+            for day, time in ((days[i], "23:59:00"), (days[i + 1], "00:01:00"))]
+    b = _bronze(spark, [*rows, ("V", "S", f"{days[60]}T12:00:00", new), ("W", "S", "2024-04-01T12:00:00", old)])
+    spark.sparkContext.setJobGroup("touched", "touched dates")
+    try:
+        dates = sorted(r["event_date"] for r in touched_dates(b, dt.datetime(2024, 4, 15)).collect())
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("touched")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert dates == days
+    assert len(jobs) < 30
+
+
 def _tables(spark, root, names):
     out = {}
     for name in names:
