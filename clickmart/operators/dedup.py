@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.operators.cleaning import CLEAN_BATCH_SQL, CLEAN_LEAN_SQL, clean_batch, clean_lean
+from clickmart.llm.common import frozen
 from clickmart.schemas import EVENT_COLUMNS
 from clickmart.sources.tables import shop_events
 
+#: Repeated ids, 8 bytes each, that are sent to every executor at most.
+MOST_REPEATS = 4_000_000
 BUSINESS_KEY = ["session_id", "user_id", "event_timestamp", "action"]
 
 
@@ -49,6 +52,21 @@ def dedup_event_id(df: DataFrame) -> DataFrame:
     return keep_latest(df, ["event_id"], ["event_timestamp", "ingestion_timestamp"])
 
 
+def dedup_event_id_few_repeats(df: DataFrame) -> DataFrame:
+    """``dedup_event_id`` for a stored table in which few ids repeat: only rows whose id may repeat are shuffled whole.
+
+    Ids are told apart by a 64-bit hash.  A clash only makes two more rows take the longer way.  With more than
+    ``MOST_REPEATS`` repeated ids all rows take it.
+    """
+    marked = df.withColumn("__id", F.xxhash64("event_id"))
+    repeated = frozen(marked.groupBy("__id").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__id"))
+    if repeated.count() > MOST_REPEATS:
+        return dedup_event_id(df)
+    once = marked.join(F.broadcast(repeated), "__id", "left_anti")
+    copies = marked.join(F.broadcast(repeated), "__id", "left_semi")
+    return once.drop("__id").unionByName(dedup_event_id(copies.drop("__id")))
+
+
 def dedup_exact_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return dedup_exact(shop_events(spark, root))
 

@@ -143,8 +143,8 @@ def silver_batch(bronze: DataFrame) -> DataFrame:
     return enrich_batch(dedup_business_key(clean_batch(bronze)))
 
 
-def silver_lean(bronze: DataFrame) -> DataFrame:
-    return enrich_lean(dedup_event_id(clean_lean(bronze)))
+def silver_lean(bronze: DataFrame, dedup=dedup_event_id) -> DataFrame:
+    return enrich_lean(dedup(clean_lean(bronze)))
 
 
 def silver_rich(bronze: DataFrame) -> DataFrame:

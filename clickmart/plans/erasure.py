@@ -15,6 +15,8 @@ from clickmart.plans.lean import LEAN_TABLES, run_lean
 from clickmart.plans.storage import read_stored, table_at
 from clickmart.sources.files import finish_swap, replace_table, swap_tables
 
+#: People, by id and by name, that are sent to every executor at most.
+MOST_PEOPLE = 1_000_000
 ORDER_IDENTITY = ["user_id", "username", "session_id"]
 
 
@@ -42,10 +44,10 @@ def without_names(orders: DataFrame, people: DataFrame) -> DataFrame:
                            for c in orders.columns])
 
 
-def _rewrite(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+def _rewrite(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], in_order: bool) -> None:
     """Store ``rows``, which may be read from the table at ``path``, in its place and leave no old file."""
     other = path + "_other"
-    replace_table(rows, other, keys)
+    replace_table(rows, other, keys, in_order)
     swap_tables(spark, path, other)
     replace_table(spark.createDataFrame([], rows.schema), other)
 
@@ -67,10 +69,13 @@ def erase_users(spark: SparkSession, root: str, requests: DataFrame) -> DataFram
                "bronze_users": lambda: spark.read.parquet(users)}
     before = {name: read().count() for name, read in readers.items()} | {
         name: _count(read_stored(spark, root, name)) for name in LEAN_TABLES}
-    people = listed_people(requests, readers["bronze_users"]())
+    listed = listed_people(requests, readers["bronze_users"]()).persist()
+    # With few people to erase, each file is filtered where it is read, and the other rows keep their place.
+    few = listed.count() <= MOST_PEOPLE
+    people = F.broadcast(listed) if few else listed
     named = readers["bronze_orders"]().withColumn("_person", _person()).join(people, "_person", "left_semi").count()
-    _rewrite(spark, without_people(readers["bronze_events"](), people), events, DAY_KEYS)
-    _rewrite(spark, without_names(readers["bronze_orders"](), people), orders, MONTH_KEYS)
+    _rewrite(spark, without_people(readers["bronze_events"](), people), events, DAY_KEYS, few)
+    _rewrite(spark, without_names(readers["bronze_orders"](), people), orders, MONTH_KEYS, few)
     if readers["bronze_events"]().isEmpty():
         for name in LEAN_TABLES:
             stored = read_stored(spark, root, name)
@@ -78,7 +83,8 @@ def erase_users(spark: SparkSession, root: str, requests: DataFrame) -> DataFram
                 replace_table(spark.createDataFrame([], stored.schema), table_at(root, name))
     else:
         run_lean(spark, events, root, rebuild=True)
-    _rewrite(spark, without_people(readers["bronze_users"](), people), users, [])
+    _rewrite(spark, without_people(readers["bronze_users"](), people), users, [], few)
+    listed.unpersist()
     after = {name: read().count() for name, read in readers.items()} | {
         name: _count(read_stored(spark, root, name)) for name in LEAN_TABLES}
     erased = {name: before[name] - after[name] for name in ("bronze_events", "bronze_users")} | {"bronze_orders": named}

@@ -11,8 +11,11 @@ number of runs gives the same tables as one run.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clickmart.operators.dedup import dedup_event_id_few_repeats
 from clickmart.operators.enrich import ENRICH_LEAN_SQL, silver_lean
 from clickmart.operators.incremental import compute_mark, read_mark, store_mark
 from clickmart.operators.marts import (HOURLY_LEAN_SQL, PRODUCT_LEAN_SQL, SESSION_MONTHLY_SQL,
@@ -46,7 +49,7 @@ def run_lean(spark: SparkSession, bronze_path: str, root: str, fmt: str = "parqu
         return counts(spark, root, LEAN_TABLES, read_mark(spark, mark_path))
     arrived_until = bronze.agg(F.max("ingestion_timestamp")).first()[0]
     silver_path = table_at(root, "silver_events")
-    refresh_silver_dates(bronze, new, silver_lean, silver_path,
+    refresh_silver_dates(bronze, new, partial(silver_lean, dedup=dedup_event_id_few_repeats), silver_path,
                          first_run=rebuild or read_stored(spark, root, "silver_events") is None)
     silver = spark.read.parquet(silver_path)
     sessions = store(sessions_lean(silver), root, "silver_sessions", ["year", "month"])

@@ -65,6 +65,22 @@ def test_erased_users_leave_every_file(spark, stored):
     assert all(row[0] == row[1] and not row[2] for row in again.values())
 
 
+def test_bronze_is_rewritten_without_a_shuffle_unless_many_are_listed(spark, stored, monkeypatch):
+    orders, kept = [], erasure.replace_table
+
+    def noted(rows, path, keys=None, in_order=False):
+        orders.append(in_order)
+        kept(rows, path, keys, in_order)
+
+    monkeypatch.setattr(erasure, "replace_table", noted)
+    few = _erase(spark, stored, "gone1")
+    assert few["bronze_events"] == (5, 3, 2) and orders[0::2] == [True] * 3
+    orders.clear()
+    monkeypatch.setattr(erasure, "MOST_PEOPLE", 0)
+    many = _erase(spark, stored, "gone2")
+    assert many["bronze_events"] == (3, 2, 1) and not any(orders) and _ids_in_files(stored) == {"kept"}
+
+
 def test_a_failed_erasure_can_be_repeated(spark, stored, monkeypatch):
     def fails(*args, **kwargs):
         raise OSError("made-up failure")

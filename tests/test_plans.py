@@ -7,6 +7,7 @@ import io
 import os
 
 from clickmart.operators import dedup, enrich, marts, segments
+from clickmart.operators.cleaning import clean_lean
 from clickmart.operators.incremental import read_after_partition
 from clickmart.operators.ingest import land_events
 from clickmart.sources.tables import shop_events
@@ -26,6 +27,17 @@ def test_keep_one_dedup_limits_before_the_shuffle(spark, sf0001):
     assert "Partial" in tail
 
 
+def test_only_repeated_ids_are_shuffled_whole(spark, sf0001, monkeypatch):
+    events = clean_lean(shop_events(spark, sf0001))
+    expected = sorted(map(str, dedup.dedup_event_id(events).collect()))
+    few = dedup.dedup_event_id_few_repeats(events)
+    assert "LeftAnti, BuildRight" in _plan(few) and sorted(map(str, few.collect())) == expected
+    assert 0 < events.count() - len(expected) < len(expected)
+    monkeypatch.setattr(dedup, "MOST_REPEATS", 0)
+    many = dedup.dedup_event_id_few_repeats(events)
+    assert "LeftAnti" not in _plan(many) and sorted(map(str, many.collect())) == expected
+
+
 def test_cleaning_filters_reach_the_scan(spark, sf0001):
     plan = _plan(enrich.enrich_lean_from_tables(spark, sf0001))
     assert "PushedFilters: [IsNotNull(event_id)" in plan or "IsNotNull(event_id)" in plan.split("PushedFilters")[1]
