@@ -138,6 +138,21 @@ def test_activity_windows_count_users_once(spark, tmp_root):
                    ("10:01", "page_view"): (1, 1, 1, 0)}
 
 
+def test_sketches_of_small_groups_are_small_and_exact(spark, tmp_root):
+    """Two made-up users, one with an empty name, in each of 300 minutes: the state holds a few ids a group, not two full sketches."""
+    folder, out, ck = (os.path.join(tmp_root, p) for p in ("in", "out", "ck"))
+    start = dt.datetime(2024, 12, 14, 10)
+    minutes = [(start + dt.timedelta(minutes=i)).isoformat() for i in range(300)]
+    _user_events(spark, folder, "run1", [(minute, user, "click") for minute in minutes for user in ("", "a", "a")])
+    query = windows.to_parquet(windows.activity_window(landed_messages_stream(spark, folder + "/*"), approx=True), out, ck,
+                               available_now=True)
+    query.awaitTermination()
+    state = [operator["memoryUsedBytes"] for progress in query.recentProgress for operator in progress["stateOperators"]]
+    assert 0 < max(state) < 300 * 10_000
+    got = {(r["event_count"], r["unique_users"]) for r in spark.read.parquet(out).collect()}
+    assert got == {(3, 2)}
+
+
 def test_both_sinks_see_every_window(spark, tmp_root):
     folder, out, ck, view = (os.path.join(tmp_root, p) for p in ("in", "out", "ck", "view"))
     _metric(spark, folder, "run1", [("2024-12-14T10:00:01", "a"), ("2024-12-14T10:00:29", "b"), ("2024-12-14T10:05:00", "c")])
