@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,8 @@ def spread_by_day(df: DataFrame, max_files: int, rows_per_file: int = 1_000_000)
     ``max_files``; rows pick a file by a hash of the row, so a heavy day is
     written by several tasks in parallel while a small day stays one file.
     The per-day counts are one row per calendar day, so they are broadcast.
+    The number of tasks grows with the table, so that each sorts about a
+    quarter of ``rows_per_file``.
     """
     per_day = (df.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("__rows"))
                .withColumn("__files", F.least(F.lit(max_files),
@@ -100,7 +103,8 @@ def spread_by_day(df: DataFrame, max_files: int, rows_per_file: int = 1_000_000)
     same_day = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in DAY_KEYS])
     tagged = df.join(days, same_day, "left").drop(*[f"__{k}" for k in DAY_KEYS])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__files"))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+                     ceil(4 * df.count() / rows_per_file))
     return tagged.withColumn("__salt", salt).repartition(partitions, *DAY_KEYS, "__salt").drop("__files", "__salt")
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickmart.operators.ingest import DAY_KEYS, read_bronze_events, with_day_partitions
-from clickmart.operators.maintenance import compact_all, compact_recent, compact_to_staging, staging_path
+from clickmart.operators.maintenance import compact_all, compact_recent, compact_to_staging, spread_by_day, staging_path
 from clickmart.schemas import BRONZE_EVENT
 
 T = dt.datetime(2024, 1, 5)
@@ -59,3 +59,10 @@ def test_compact_all_caps_files_and_keeps_layout(spark, tmp_root):
         assert 1 <= len(_files(path, day)) <= 8
     nulls = read_bronze_events(spark, path).filter(F.col("year").isNull()).count()
     assert nulls == 1
+
+
+def test_compaction_tasks_grow_with_the_table(spark, tmp_root):
+    path = os.path.join(tmp_root, "bronze")
+    _small_files(spark, path)
+    spread = spread_by_day(read_bronze_events(spark, path), 8, rows_per_file=10)
+    assert spread.rdd.getNumPartitions() == 37 and spread.count() == 91
