@@ -32,6 +32,9 @@ from clickmart.sources.files import finish_swap, swap_tables
 
 STAGING_SUFFIX = "_compacted_tmp"
 
+#: Rows that one task sorts and writes, about, when recent days are compacted. A day is never split.
+ROWS_PER_TASK = 250_000
+
 
 class CompactionCheckFailed(RuntimeError):
     """The staged copy does not hold the same number of rows as the source."""
@@ -50,14 +53,22 @@ def _recent_days(spark: SparkSession, bronze_path: str, as_of, days_back: int) -
     return bronze.filter(on_or_after).withColumn("event_date", F.make_date(y, m, d))
 
 
+def _tasks(rows: int, target_files: int) -> int:
+    return max(target_files, ceil(rows / ROWS_PER_TASK))
+
+
 def compact_to_staging(spark: SparkSession, bronze_path: str, as_of, days_back: int = 1,
                        target_files: int = 16) -> str | None:
-    """Stage recent days, one file per event date; returns the staging path, or None if nothing matched."""
+    """Stage recent days, one file per event date; returns the staging path, or None if nothing matched.
+
+    ``target_files`` tasks write them, or more if many rows are selected.
+    """
     selected = _recent_days(spark, bronze_path, as_of, days_back)
-    if selected.isEmpty():
+    rows = selected.count()
+    if not rows:
         return None
     path = staging_path(bronze_path)
-    (selected.repartition(target_files, "event_date").write.mode("overwrite")
+    (selected.repartition(_tasks(rows, target_files), "event_date").write.mode("overwrite")
      .option("compression", "snappy").partitionBy("event_date").parquet(path))
     return path
 

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clickmart.operators import maintenance
 from clickmart.operators.ingest import DAY_KEYS, read_bronze_events, with_day_partitions
 from clickmart.operators.maintenance import compact_all, compact_recent, compact_to_staging, spread_by_day, staging_path
 from clickmart.schemas import BRONZE_EVENT
@@ -66,3 +67,15 @@ def test_compaction_tasks_grow_with_the_table(spark, tmp_root):
     _small_files(spark, path)
     spread = spread_by_day(read_bronze_events(spark, path), 8, rows_per_file=10)
     assert spread.rdd.getNumPartitions() == 37 and spread.count() == 91
+
+
+def _tasks_that_wrote(spark, path):
+    return {name.rpartition("/part-")[2][:5] for name in spark.read.parquet(path).inputFiles()}
+
+
+def test_staging_recent_days_takes_more_tasks_for_more_rows(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "bronze")
+    _small_files(spark, path)
+    monkeypatch.setattr(maintenance, "ROWS_PER_TASK", 2)
+    staged = compact_to_staging(spark, path, "2024-01-03", days_back=2, target_files=1)
+    assert len(_tasks_that_wrote(spark, staged)) == 3 and len(spark.read.parquet(staged).inputFiles()) == 3
