@@ -73,10 +73,12 @@ def compact_to_staging(spark: SparkSession, bronze_path: str, as_of, days_back:
     return path
 
 
-def _checked(source: DataFrame, staged: DataFrame) -> None:
+def _checked(source: DataFrame, staged: DataFrame) -> int:
+    """The number of rows, which must be the same in both."""
     expected, got = source.count(), staged.count()
     if expected != got:
         raise CompactionCheckFailed(f"staged {got} rows, source holds {expected}")
+    return got
 
 
 def compact_recent(spark: SparkSession, bronze_path: str, as_of, days_back: int = 1,
@@ -87,10 +89,10 @@ def compact_recent(spark: SparkSession, bronze_path: str, as_of, days_back: int
     if path is None:
         return False
     staged = spark.read.parquet(path)
-    _checked(selected, staged)
+    rows = _checked(selected, staged)
     columns = read_bronze_events(spark, bronze_path).columns
     # One task per replaced day, so each replaced partition gets one file.
-    replacement = staged.select(*columns).repartition(target_files, *DAY_KEYS)
+    replacement = staged.select(*columns).repartition(_tasks(rows, target_files), *DAY_KEYS)
     (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*DAY_KEYS).parquet(bronze_path))
     return True

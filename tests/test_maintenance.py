@@ -79,3 +79,13 @@ def test_staging_recent_days_takes_more_tasks_for_more_rows(spark, tmp_root, mon
     monkeypatch.setattr(maintenance, "ROWS_PER_TASK", 2)
     staged = compact_to_staging(spark, path, "2024-01-03", days_back=2, target_files=1)
     assert len(_tasks_that_wrote(spark, staged)) == 3 and len(spark.read.parquet(staged).inputFiles()) == 3
+
+
+def test_replacing_recent_days_takes_more_tasks_for_more_rows(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "bronze")
+    _small_files(spark, path)
+    before = _rows(spark, path)
+    monkeypatch.setattr(maintenance, "ROWS_PER_TASK", 2)
+    assert compact_recent(spark, path, "2024-01-03", days_back=2, target_files=1)
+    assert len(_tasks_that_wrote(spark, os.path.join(path, "year=2024"))) == 3 and _rows(spark, path) == before
+    assert [len(_files(path, day)) for day in (1, 2, 3)] == [1, 1, 1]
